@@ -1,0 +1,26 @@
+"""Joins against hand-kept lookup tables.
+
+Lookups are tiny next to the payload log, so shipping them to every task
+(a broadcast hash join) avoids shuffling the large side at all, and with it
+the skew of a hot entity.  A lookup is only broadcast after a cheap bounded
+count proves it small; a larger one falls back to a shuffled join, where
+adaptive execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
