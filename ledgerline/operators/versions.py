@@ -3,8 +3,9 @@
 A gift's payloads arrive repeatedly and out of order.  The current version
 is the payload with the latest modified time, then the latest delivery time,
 where a missing time ranks above any value ("NULLs first" in a descending
-order).  Remaining ties are broken on the delivery key and a content hash so
-reruns always pick the same row.
+order).  Remaining ties are broken on the delivery key and then on the
+carried values themselves (largest first, a NULL below any value), so every
+run picks the same row and the choice is easy to restate in SQL.
 """
 
 from __future__ import annotations
@@ -46,10 +47,7 @@ def latest_by_key(
     in one task.  ``extra_aggs`` ride along in the same pass.
     """
     tie = [F.col(c).alias(f"_tie_{i}") for i, c in enumerate(tiebreak)]
-    content = F.xxhash64(*[F.col(c) for c in carry]).alias("_content")
-    winner = F.max(
-        F.struct(*version_rank_fields(), *tie, content, *[F.col(c).alias(c) for c in carry])
-    ).alias("_winner")
+    winner = F.max(F.struct(*version_rank_fields(), *tie, *[F.col(c).alias(c) for c in carry])).alias("_winner")
     out = df.groupBy(key).agg(winner, *extra_aggs)
     extra_names = [c for c in out.columns if c not in (key, "_winner")]
     return out.select(key, *[F.col(f"_winner.{c}").alias(c) for c in carry], *extra_names)

@@ -38,8 +38,7 @@ from ledgerline.sources.storage import publish_table
 
 def _winner_struct() -> Column:
     carry = [F.col(c).alias(c) for c in CURRENT_CARRY]
-    content = F.xxhash64(*[F.col(c) for c in CURRENT_CARRY]).alias("_content")
-    return F.struct(*version_rank_fields(), F.col("key").alias("_tie_0"), content, *carry)
+    return F.struct(*version_rank_fields(), F.col("key").alias("_tie_0"), *carry)
 
 
 def batch_state(staged: DataFrame) -> DataFrame:
