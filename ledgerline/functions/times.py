@@ -13,16 +13,8 @@ from pyspark.sql import functions as F
 EASTERN_ZONE = "America/New_York"
 
 # ISO-8601 date, 'T' or one space, time with an optional fraction, then an
-# optional 'Z' or +hh:mm / -hh:mm offset.  Groups: year, month, day, hour,
-# minute, second, fraction (first six digits kept), offset.
-ISO_TIMESTAMP = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})"
-    r"(?:\.(\d{1,6})\d*)?(Z|[+-]\d{2}:\d{2})?$"
-)
-
-
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, ISO_TIMESTAMP, group)
+# optional 'Z' or +hh:mm / -hh:mm offset.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?$"
 
 
 def parse_utc(text: Column | str) -> Column:
@@ -30,22 +22,33 @@ def parse_utc(text: Column | str) -> Column:
 
     The offset is honoured; text without one is taken as UTC.  Text that is
     not shaped as ISO-8601, or names an impossible date or time, gives NULL.
+
+    One regular expression checks the shape; the fields are then read at
+    their fixed positions (date 1-10, time 12-19, then an optional fraction
+    and an optional ``Z`` or six-character offset), which keeps the parse
+    cheap enough to run on every time column of every payload.
     """
     text = F.col(text) if isinstance(text, str) else text
-    seconds = F.concat(_part(text, 6), F.lit("."), F.rpad(_part(text, 7), 6, "0"))
+    n = F.length(text)
+    has_offset = (n >= 25) & F.substring(text, -6, 1).isin("+", "-")
+    suffix = F.when(text.endswith("Z"), F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    # fraction digits sit between position 21 and the suffix
+    fraction = F.when(
+        F.substring(text, 20, 1) == ".", F.substring(text, F.lit(21), n - 20 - suffix)
+    ).otherwise(F.lit(""))
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.rpad(F.left(fraction, F.lit(6)), 6, "0"))
     local = F.try_make_timestamp_ntz(
-        _part(text, 1).try_cast("int"),
-        _part(text, 2).try_cast("int"),
-        _part(text, 3).try_cast("int"),
-        _part(text, 4).try_cast("int"),
-        _part(text, 5).try_cast("int"),
+        F.substring(text, 1, 4).try_cast("int"),
+        F.substring(text, 6, 2).try_cast("int"),
+        F.substring(text, 9, 2).try_cast("int"),
+        F.substring(text, 12, 2).try_cast("int"),
+        F.substring(text, 15, 2).try_cast("int"),
         seconds.try_cast("decimal(8,6)"),
     )
-    offset = _part(text, 8)
-    offset_minutes = F.when(offset.isin("", "Z"), F.lit(0)).otherwise(
-        F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int"))
-    )
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(has_offset, sign * (
+        F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    )).otherwise(F.lit(0))
     return F.when(text.rlike(ISO_TIMESTAMP), F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
