@@ -18,6 +18,7 @@ from ledgerline.plans.gifts import current_gifts, reconcile_events
 from ledgerline.plans.ledger import donation_ledger, store_rows_from
 from ledgerline.plans.reports import daily_by_category, daily_donor_metrics, eligible_gifts
 from ledgerline.plans.staging import stage_payloads
+from ledgerline.sources.storage import ensure_checkpoint_dir
 from ledgerline.sources.tables import Inputs
 
 
@@ -175,13 +176,19 @@ def run_data_tests(raw: DataFrame, reconciled: DataFrame, gifts: DataFrame, attr
 # ---------------------------------------------------------------- jobs
 
 class Models:
-    """The built models of one dataset folder, as lazily planned frames."""
+    """The built models of one dataset folder.
+
+    Current gifts feed every later model and most checks read several
+    models, so they are checkpointed once to the shared folder; each check
+    then starts from stored gifts instead of rebuilding them per branch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        ensure_checkpoint_dir(spark)
         self.inputs = Inputs(spark, folder)
         self.raw = self.inputs.payloads
         self.staged = stage_payloads(self.raw)
-        self.gifts = current_gifts(self.staged)
+        self.gifts = current_gifts(self.staged).checkpoint()
         self.attributed = attribute_gifts(
             self.gifts, self.inputs.client_codes, self.inputs.finance_exclusions, self.inputs.source_categories
         )

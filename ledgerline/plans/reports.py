@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas as S
 from ledgerline.operators.metrics import ratio_money, ratio_tenths
 from ledgerline.plans.ledger import ledger_from
+from ledgerline.sources.storage import ensure_checkpoint_dir
 
 CATEGORY_KEYS = [
     "wdl_client_code",
@@ -100,7 +101,12 @@ def daily_donor_metrics(ledger: DataFrame) -> DataFrame:
     (group, email), each with map-side combining, then summed per group.
     That keeps the counts exact without expanding every row once per
     distinct expression, and a hot donor is folded before any shuffle.
+
+    The eligible projection feeds three branches (transactions, donors,
+    first dates); it is checkpointed once to the shared folder so the
+    upstream build runs once instead of once per branch.
     """
+    ensure_checkpoint_dir(ledger.sparkSession)
     e = eligible_gifts(ledger).select(
         *DONOR_KEYS,
         "wdl_transaction_id",
@@ -109,7 +115,7 @@ def daily_donor_metrics(ledger: DataFrame) -> DataFrame:
         "recurring_type",
         "recurring_gift_seq",
         "is_recurring_cancelled",
-    )
+    ).checkpoint()
     recurring = F.col("recurring_type").isNotNull() & (F.col("recurring_type") != "One-time")
     cancelled = F.col("is_recurring_cancelled") == 1
     seq = F.col("recurring_gift_seq")
