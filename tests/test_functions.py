@@ -1,4 +1,7 @@
-"""Column rules on small hand-made rows, including odd ones."""
+"""Column rules on small hand-made rows, including odd ones.
+
+Emails, phone numbers and time texts below are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal
