@@ -246,6 +246,33 @@ PARSE_PAYLOAD_TIMES_SQL = (
     + ")"
 )
 
+DISCOVER_STORE_TABLES_SQL = """
+SELECT DISTINCT table_schema, table_name
+FROM warehouse_relations
+WHERE table_schema ILIKE 'dbt_%'
+  AND table_schema NOT LIKE '%_dev%'
+  AND table_name ILIKE 'precore_shopify__orders_v2'"""
+
+NORMALIZE_CODES_SQL = """
+SELECT field, raw_value, lower(trim(raw_value)) AS clean_value FROM (
+  SELECT DISTINCT 'refcode' AS field, contribution_refcodes_refcode AS raw_value FROM donation_payloads
+  UNION SELECT DISTINCT 'refcode2', contribution_refcodes_refcode2 FROM donation_payloads
+  UNION SELECT DISTINCT 'form_name', form_name FROM donation_payloads
+) WHERE raw_value IS NOT NULL"""
+
+CANCELLATION_STATE_SQL = f"""
+SELECT
+  contribution_order_number AS order_number,
+  count(*) FILTER (WHERE payload_type = 'cancellations') AS cancellation_payloads,
+  max({_ts('contribution_cancelled_at')}) FILTER (WHERE payload_type = 'cancellations') AS cancelled_at,
+  max(contribution_recur_pledged) FILTER (WHERE payload_type = 'cancellations') AS pledged,
+  max(contribution_recur_completed) FILTER (WHERE payload_type = 'cancellations') AS completed,
+  count(DISTINCT lineitems_lineitem_id) AS gifts
+FROM donation_payloads
+WHERE contribution_order_number IS NOT NULL
+GROUP BY contribution_order_number
+HAVING count(*) FILTER (WHERE payload_type = 'cancellations') > 0"""
+
 # Query name -> the statement above that states its result.
 BY_QUERY = {
     "current_gifts": CURRENT_GIFTS_SQL,
@@ -257,4 +284,7 @@ BY_QUERY = {
     "clean_emails": CLEAN_EMAILS_SQL,
     "clean_phones": CLEAN_PHONES_SQL,
     "parse_payload_times": PARSE_PAYLOAD_TIMES_SQL,
+    "discover_store_tables": DISCOVER_STORE_TABLES_SQL,
+    "normalize_codes": NORMALIZE_CODES_SQL,
+    "cancellation_state": CANCELLATION_STATE_SQL,
 }
