@@ -245,13 +245,15 @@ def learn_languages(docs: DataFrame) -> ByteNetwork | None:
     Some documents of every language, chosen by a hash of their text, supply
     some words each, spread over the whole text.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
+    by_hash = Window.partitionBy("lang").orderBy("_hash")
+    ranked = labelled.select("lang", "_hash").distinct().withColumn("_n", F.row_number().over(by_hash))
+    chosen = ranked.where(F.col("_n") <= DOCUMENTS_PER_LANGUAGE)
     words = F.expr(r"filter(split(text, '\\s+'), w -> w != '')")
     stride = F.greatest(F.lit(1), F.ceil(F.size("_words") / WORDS_PER_DOCUMENT).cast("int"))
     rows = (
-        docs.where("lang is not null and text is not null")
-        .select("lang", "text", F.row_number().over(by_hash).alias("_n"))
-        .where(F.col("_n") <= DOCUMENTS_PER_LANGUAGE)
+        labelled.join(chosen, ["lang", "_hash"])
+        .dropDuplicates(["lang", "_hash"])
         .select("lang", "_n", words.alias("_words"))
         .select("lang", "_n", F.filter("_words", lambda w, i: i % stride == 0).alias("words"))
         .orderBy("lang", "_n")
