@@ -1,13 +1,11 @@
-"""Connected components of a bipartite item-attribute graph on DataFrames.
-
-Items (say emails) are linked when they share an attribute (say a phone).
-Each item starts labelled with itself; every round, an attribute takes the
-smallest label of its items and each item takes the smallest label of its
-attributes.  Labels only shrink, and after as many rounds as the longest
-chain they stop changing: every item then carries the smallest item of its
-component.  Each round is two aggregations (map-side combined, so a hot
-attribute folds before its shuffle) and lineage is cut with a checkpoint in
-the cluster's shared folder so long chains do not grow the plan.
+"""Connected components of large graphs on DataFrames.
+
+Every node ends up labelled with the smallest node it can reach.  Two steps
+alternate: each node hands its smallest neighbour to its larger neighbours,
+then to its smaller ones.  Links are thereby replaced by shorter ones, and
+even a long chain folds into stars after a number of rounds that grows with
+the logarithm of its length.  A node with very many neighbours only ever
+contributes its minimum, which is combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,42 +16,51 @@ from pyspark.sql import functions as F
 from ledgerline.sources.storage import ensure_checkpoint_dir
 
 
-def connected_components(
-    items: DataFrame, edges: DataFrame, item: str, attribute: str, max_rounds: int = 1000
-) -> DataFrame:
+def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Link each node's neighbours (all larger ones, or itself and all smaller ones) to the smallest."""
+    if larger_only:
+        links = links.union(links.select("v", "u"))
+    smallest = links.groupBy("u").agg(F.min("v").alias("_v")).select(F.col("u").alias("_u"), F.least("_v", "u").alias("m"))
+    joined = links.join(smallest, F.col("u") == F.col("_u"))
+    if larger_only:
+        moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).union(smallest.select("_u", "m"))
+    return moved.where("u != v").distinct()
+
+
+def linked_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Label the nodes of ``edges`` (columns ``a`` and ``b``): (node, component).
+
+    Direction, repeats and self-links do not matter; rows with a NULL end are
+    ignored.  Nodes without a link to another node are not returned.  Runs
+    until the links no longer change, however long the chains are.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    links = pairs.distinct().checkpoint()
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                links.select("v", F.col("v").alias("component")).distinct()
+            )
+        seen = state
+        links = _to_smallest(_to_smallest(links, larger_only=True), larger_only=False).checkpoint()
+
+
+def connected_components(items: DataFrame, edges: DataFrame, item: str, attribute: str) -> DataFrame:
     """Label each distinct item with the smallest item of its component.
 
     ``items`` has column ``item``; ``edges`` has ``item`` and ``attribute``
-    (rows with a NULL part are ignored).  Returns (item, component).
-    Iterates until no label changes; ``max_rounds`` only guards against a
-    bug, it does not cap an honest computation (a chain longer than it
-    raises instead of returning a wrong answer).
+    (rows with a NULL part are ignored).  Items that share an attribute are
+    linked.  Returns (item, component).
     """
-    ensure_checkpoint_dir(items.sparkSession)
-    links = edges.where(F.col(item).isNotNull() & F.col(attribute).isNotNull()).select(item, attribute).distinct()
-    links = links.checkpoint()
-    labels = (
-        items.where(F.col(item).isNotNull())
-        .select(item)
-        .unionByName(links.select(item))
-        .distinct()
-        .withColumn("component", F.col(item))
-        .checkpoint()
+    known = edges.where(F.col(item).isNotNull() & F.col(attribute).isNotNull()).select(item, attribute)
+    first = known.groupBy(attribute).agg(F.min(item).alias("_first"))
+    found = linked_components(known.join(first, attribute), item, "_first")
+    everything = items.where(F.col(item).isNotNull()).select(item).union(known.select(item)).distinct()
+    return everything.join(found.withColumnRenamed("node", item), item, "left").select(
+        item, F.coalesce("component", item).alias("component")
     )
-    for _ in range(max_rounds):
-        by_attr = links.join(labels, item).groupBy(attribute).agg(F.min("component").alias("_attr_label"))
-        offered = links.join(by_attr, attribute).groupBy(item).agg(F.min("_attr_label").alias("_offered"))
-        updated = (
-            labels.join(offered, item, "left")
-            .select(
-                item,
-                F.least("component", F.coalesce("_offered", "component")).alias("component"),
-                (F.coalesce(F.col("_offered") < F.col("component"), F.lit(False))).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
