@@ -13,7 +13,8 @@ Documents that agree on a band of places are candidates.  Candidates are
 verified on their multisets.  A group of thousands of copies never becomes
 all its pairs: identical texts are one document from the start, each document
 is first compared with one leader of each band, and only pairs that the links
-found so far leave in different groups are compared after that.
+found so far leave in different groups, and that have enough in common with
+any document at all, are compared after that.
 """
 
 from __future__ import annotations
@@ -147,6 +148,25 @@ def _similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
     return both.where(shared >= at_least * (F.size("_bag_a") + F.size("_bag_b") - shared)).select("a", "b")
 
 
+def _shareable(bags: DataFrame, some: DataFrame) -> DataFrame:
+    """How much each of ``some`` documents could share with another of them: (doc_id, size, shareable).
+
+    Elements that only one of them has can be in no overlap.  That rules out
+    most pairs between documents edited in different places.
+    """
+    own = bags.join(some, "doc_id", "left_semi")
+    alone = (
+        own.select("doc_id", F.explode("bag").alias("element"))
+        .groupBy("element")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("alone"))
+    )
+    sizes = own.select("doc_id", F.size("bag").alias("size")).join(alone, "doc_id", "left")
+    return sizes.select("doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable"))
+
+
 def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -184,11 +204,16 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
     sizes = in_group.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     apart = in_group.join(largest.select("key", F.col("top.component").alias("top")), "key")
-    fewer = apart.where("component != top").select("key", F.col("doc_id").alias("x"), F.col("component").alias("x_group"))
+    apart = stored(apart.join(_shareable(bags, apart.select("doc_id").distinct()), "doc_id"), "apart")
+    fewer = apart.where("component != top").select(
+        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "size", "shareable")]
+    )
+    enough = F.least("x_shareable", "shareable") >= at_least / (1 + at_least) * (F.col("x_size") + F.col("size"))
     across = (
-        fewer.join(apart.select("key", "doc_id", "component", "top"), "key")
-        .where("x_group != component and (component = top or x < doc_id)")
-        .select(*_pair("x", "doc_id"))
+        fewer.join(apart, "key")
+        .where("x_component != component and (component = top or x_doc_id < doc_id)")
+        .where(enough)
+        .select(*_pair("x_doc_id", "doc_id"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
