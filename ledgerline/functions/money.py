@@ -12,9 +12,9 @@ MONEY_TEXT = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})$"
 
 
 def money_text(raw: Column | str) -> Column:
-    """The text with every comma removed and outer spaces trimmed."""
+    """The text with every comma and all outer white space removed."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.trim(F.regexp_replace(raw, ",", ""))
+    return F.regexp_replace(raw, r"^\s+|\s+$|,", "")
 
 
 def parse_money(raw: Column | str) -> Column:

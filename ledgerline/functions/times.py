@@ -14,7 +14,7 @@ EASTERN_ZONE = "America/New_York"
 
 # ISO-8601 date, 'T' or one space, time with an optional fraction, then an
 # optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 
 
 def parse_utc(text: Column | str) -> Column:

@@ -25,11 +25,13 @@ def money_sum_or_zero(c: Column | str) -> Column:
 def ratio_money(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator rounded half away from zero to cents.
 
-    NULL when the denominator is 0 or NULL.  Spark divides decimals exactly
-    to at least ten places before rounding, so the result is exact.
+    NULL when the denominator is 0 or NULL.  Whole cents are divided as
+    integers, half a cent up, so no digit is ever rounded twice.
     """
-    den = col(denominator).cast("decimal(20,0)")
-    return F.round(F.try_divide(col(numerator), F.nullif(den, F.lit(0))), 2).cast(MONEY)
+    cents = (col(numerator) * 100).cast("decimal(32,0)")
+    den = F.nullif(col(denominator).cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+    rounded = F.call_function("div", F.abs(cents) * 2 + den, den * 2)
+    return (F.signum(cents).cast("int") * rounded.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")).cast(MONEY)
 
 
 def ratio_tenths(numerator: Column | str, denominator: Column | str) -> Column:

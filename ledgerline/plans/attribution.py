@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from ledgerline import schemas as S
 from ledgerline.functions import classify_source, recurring_type, transaction_id, utc_to_eastern
 from ledgerline.functions.codes import FINANCE, is_recurring
-from ledgerline.operators.lookups import broadcast_if_bounded
 from ledgerline.plans.gifts import current_gift_rows, current_gifts, staged_from
 from ledgerline.sources.tables import Inputs
 
 
 def with_client(gifts: DataFrame, client_codes: DataFrame) -> DataFrame:
     """Add ``mapped_client`` (NULL when unmapped) by entity; keeps every gift."""
-    codes = broadcast_if_bounded(
+    codes = (
         client_codes.select("entity_id", F.col("wdl_client_code").alias("mapped_client"))
     )
     return gifts.join(codes, "entity_id", "left")
@@ -59,7 +58,7 @@ def source_category_matches(gifts: DataFrame, client_codes: DataFrame, categorie
         _label_key("refcode").alias("_rc"),
         _label_key("form_name").alias("_fm"),
     )
-    labels = broadcast_if_bounded(
+    labels = (
         categories.select(
             "wdl_client_code",
             _label_key("refcode").alias("_rc"),
@@ -79,14 +78,14 @@ def attribute(gifts: DataFrame, client_codes: DataFrame, finance_exclusions: Dat
     out.  Each lookup is broadcast after a bounded size check, so the large
     gift side is never shuffled for attribution.
     """
-    fin = broadcast_if_bounded(
+    fin = (
         finance_rows(finance_exclusions).select(
             F.col("wdl_client_code").alias("_fin_client"),
             F.col("order_number").alias("_fin_order"),
             F.lit(True).alias("_finance"),
         )
     )
-    labels = broadcast_if_bounded(
+    labels = (
         categories.select(
             F.col("wdl_client_code").alias("_cat_client"),
             _label_key("refcode").alias("_cat_refcode"),
@@ -179,7 +178,7 @@ def finance_excluded_gifts(gifts: DataFrame, client_codes: DataFrame, finance_ex
 
 def unmapped_entities(gifts: DataFrame, client_codes: DataFrame) -> DataFrame:
     """Entities of current gifts missing from the crosswalk, with their totals."""
-    codes = broadcast_if_bounded(client_codes.select("entity_id").distinct())
+    codes = (client_codes.select("entity_id").distinct())
     unmapped = gifts.join(codes, "entity_id", "left_anti")
     return unmapped.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("gifts"),

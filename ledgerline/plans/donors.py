@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.functions import month_start, parse_utc
-from ledgerline.operators.lookups import broadcast_if_bounded
 from ledgerline.operators.metrics import money_sum, money_sum_or_zero, ratio_money, share
 from ledgerline.plans.attribution import ab_test_gifts
 from ledgerline.plans.gifts import current_gifts, staged_from
@@ -177,7 +176,7 @@ def amount_outliers(gifts: DataFrame, factor: int = 10) -> DataFrame:
         .groupBy("entity_id")
         .agg(F.min("amount").alias("entity_median"))
     )
-    joined = g.join(broadcast_if_bounded(medians), "entity_id", "inner")
+    joined = g.join(medians, "entity_id", "inner")
     return joined.where(F.col("amount") >= F.col("entity_median") * factor).select(
         "lineitem_id",
         "entity_id",

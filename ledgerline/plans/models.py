@@ -20,7 +20,7 @@ from ledgerline import schemas as S
 from ledgerline.plans.attribution import with_client
 from ledgerline.plans.gifts import current_gifts, staged_from
 from ledgerline.plans.ledger import ledger_from
-from ledgerline.plans.reports import daily_by_category, eligible_gifts
+from ledgerline.plans.reports import daily_by_category
 from ledgerline.sources.tables import Inputs
 
 SEED = 7
@@ -98,7 +98,7 @@ def donor_value_forecast(ledger: DataFrame) -> DataFrame:
     year before the end of the data, then scores every donor's features as
     of the end of the data.  Forecasts are floored at zero.
     """
-    rows = eligible_gifts(ledger).where(F.col("email").isNotNull() & F.col("et_created_date").isNotNull())
+    rows = ledger.where(F.col("email").isNotNull() & F.col("et_created_date").isNotNull())
     end = rows.agg(F.date_add(F.max("et_created_date"), 1).alias("_end"))
     rows = rows.crossJoin(F.broadcast(end))
     cutoff = F.add_months(F.col("_end"), -12)
@@ -153,10 +153,12 @@ def channel_text_classifier(attributed: DataFrame, holdout: float = 0.2) -> tupl
     """Predict a channel for gifts the rules leave unclassified.
 
     Returns (predictions, held-out accuracy): the model is scored on a
-    random ``holdout`` share of the labelled gifts before predicting.
+    ``holdout`` share of the labelled texts, none of which it was trained on.
+    A gift without any text gets no channel.
     """
     labelled = labelled_channels(attributed)
-    train, test = labelled.randomSplit([1 - holdout, holdout], seed=SEED)
+    held_out = F.pmod(F.xxhash64("text"), F.lit(1000)) < int(1000 * holdout)
+    train, test = labelled.where(~held_out), labelled.where(held_out)
     indexer = StringIndexer(inputCol="channel", outputCol="label", handleInvalid="skip").fit(train)
     model = channel_text_pipeline().fit(indexer.transform(train))
     checked = model.transform(indexer.transform(test))
@@ -171,7 +173,7 @@ def channel_text_classifier(attributed: DataFrame, holdout: float = 0.2) -> tupl
             "wdl_transaction_id",
             "refcode",
             "form_name",
-            "predicted_channel",
+            F.when(F.trim("text") != "", F.col("predicted_channel")).alias("predicted_channel"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         ),
         accuracy,
@@ -180,23 +182,25 @@ def channel_text_classifier(attributed: DataFrame, holdout: float = 0.2) -> tupl
 
 # ------------------------------------------------------------ daily forecast
 
-def daily_dollars_forecast(daily: DataFrame, horizon: int = 30, history_days: int = 56) -> DataFrame:
+def daily_dollars_forecast(daily: DataFrame, horizon: int = 30) -> DataFrame:
     """Next ``horizon`` days of net dollars per client with 95% intervals.
 
-    Seasonal-naive by weekday: over each client's last ``history_days``
-    calendar days (days without gifts count as 0), the mean and standard
-    deviation of dollars per weekday give the forecast and its interval.
+    Seasonal by weekday: over all days from a client's first gift to the last
+    day of the report (days without gifts count as 0), the mean and standard
+    deviation of dollars per weekday give the forecast and its interval.  All
+    clients are forecast from the day after the report's last one.
     """
     per_day = (
         daily.where(F.col("et_created_date").isNotNull())
         .groupBy("wdl_client_code", "et_created_date")
         .agg(F.sum(F.coalesce("dollars_raised", F.lit(0))).cast("double").alias("dollars"))
     )
-    last = per_day.groupBy("wdl_client_code").agg(F.max("et_created_date").alias("_last"))
+    end = per_day.agg(F.max("et_created_date").alias("_last"))
+    last = per_day.groupBy("wdl_client_code").agg(F.min("et_created_date").alias("_first")).crossJoin(end)
     calendar = last.select(
         "wdl_client_code",
         "_last",
-        F.explode(F.sequence(F.date_sub("_last", history_days - 1), F.col("_last"))).alias("et_created_date"),
+        F.explode(F.sequence("_first", "_last")).alias("et_created_date"),
     )
     history = calendar.join(per_day, ["wdl_client_code", "et_created_date"], "left").na.fill(0.0, ["dollars"])
     by_weekday = history.groupBy("wdl_client_code", F.dayofweek("et_created_date").alias("_dow")).agg(

@@ -49,8 +49,18 @@ def _quote(name: str) -> str:
 
 
 def point_table_at(spark: SparkSession, name: str, path: str) -> None:
-    """Create the catalog table ``name`` over ``path``, or move it there."""
-    if spark.catalog.tableExists(name):
+    """Create the catalog table ``name`` over ``path``, or move it there.
+
+    A view of that name gives way to the table.  If the columns changed, the
+    table is defined anew; its files are only referenced and stay.
+    """
+    if "." not in name:
+        spark.catalog.dropTempView(name)
+    known = spark.catalog.tableExists(name)
+    if known and spark.table(name).dtypes != spark.read.parquet(path).dtypes:
+        spark.sql(f"DROP TABLE {_quote(name)}")
+        known = False
+    if known:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:

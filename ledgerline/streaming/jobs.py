@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,6 +166,11 @@ def stream_daily_by_category(
     the dates its gifts were on before and after the merge (a refund of a
     year-old gift rewrites that old day) and overwrites those date
     partitions; storefront orders are static and fill every date at start.
+
+    Each batch is noted before it is merged.  If it comes again, the run
+    stopped somewhere between merge and report, and every date is written
+    anew.  A date that lost its last row keeps one row without a count, which
+    readers of the report skip.
     """
     prepare_session(spark)
     store_rows = union_store_tables(spark, store_tables)
@@ -177,7 +183,20 @@ def stream_daily_by_category(
         ledger = attributed.select(*S.LEDGER_NAMES).unionByName(shop.select(*S.LEDGER_NAMES))
         return daily_by_category(ledger)
 
-    def write_dates(report: DataFrame) -> None:
+    def begun_before(batch_id: int) -> bool:
+        noted = f"{report_path}-batches"
+        try:
+            again = spark.read.schema("id long").parquet(noted).where(F.col("id") == batch_id).limit(1).count() > 0
+        except AnalysisException:
+            again = False
+        spark.range(batch_id, batch_id + 1).write.mode("append").parquet(noted)
+        return again
+
+    def write_dates(report: DataFrame, dates: DataFrame | None = None) -> None:
+        if dates is not None:
+            filled = report.select(F.col("et_created_date").alias("_filled")).distinct()
+            emptied = dates.join(filled, F.col("_d").eqNullSafe(F.col("_filled")), "left_anti")
+            report = report.unionByName(emptied.select(F.col("_d").alias("et_created_date")), allowMissingColumns=True)
         (
             report.select(*[c for c in CATEGORY_KEYS if c != "et_created_date"], "dollars_raised",
                           "number_of_donations", "et_created_date")
@@ -188,11 +207,13 @@ def stream_daily_by_category(
         )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        first = not store.exists()
+        whole = batch_id == 0 or begun_before(batch_id) or not store.exists()
         old, new = store.merge_raw(batch)
-        if first:
-            # every storefront date, plus the first batch's gifts
-            write_dates(report_for(store.current(), None))
+        if whole:
+            every = store.current().select(F.col("et_created_date").alias("_d"))
+            if old is not None:
+                every = every.unionByName(old.select(F.col("et_created_date").alias("_d")))
+            write_dates(report_for(store.current(), None), every.distinct())
             return
         dates = new.select(F.col("et_created_date").alias("_d"))
         if old is not None:
@@ -200,7 +221,7 @@ def stream_daily_by_category(
         dates = dates.distinct()
         current = store.current()
         gifts = current.join(dates, current["et_created_date"].eqNullSafe(dates["_d"]), "left_semi")
-        write_dates(report_for(gifts, dates))
+        write_dates(report_for(gifts, dates), dates)
 
     writer = payload_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint
@@ -208,7 +229,7 @@ def stream_daily_by_category(
     _run_available(writer, f"daily_by_category_{store.prefix}")
     schema_order = ["wdl_client_code", "et_created_date", "likely_source_type", "form_managing_entity_committee_name",
                     "committee_name", "recurring", "dollars_raised", "number_of_donations"]
-    return spark.read.parquet(report_path).select(
+    return spark.read.parquet(report_path).where("number_of_donations is not null").select(
         *[F.col(c).cast("date") if c == "et_created_date" else F.col(c) for c in schema_order]
     )
 

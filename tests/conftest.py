@@ -1,17 +1,12 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_root
 from ledgerline.session import RUNTIME_SETTINGS
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd dataset folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerline-tests-")

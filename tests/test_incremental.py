@@ -16,7 +16,7 @@ from ledgerline.streaming.merge import GiftStore
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    from conftest import data_root
+    from helpers import data_root
 
     return read_table(spark, f"{data_root()}/sf0.001", PAYLOADS)
 

@@ -25,7 +25,7 @@ COMPUTE = {
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(COMPUTE))
 def test_matches_reference_sql(spark, name, dataset):
-    from conftest import data_root
+    from helpers import data_root
 
     folder = f"{data_root()}/{dataset}"
     df = COMPUTE[name](spark, folder)
