@@ -191,7 +191,7 @@ class Shard:
         spans: dict[int, list[dict]] = {}
         hit_rows, hit_words = rows[hit], within[hit]
         first = np.flatnonzero(np.concatenate([[True], (np.diff(hit_rows) != 0) | (np.diff(hit_words) != 1)])) if hit.any() else []
-        for a, b in zip(first, [*first[1:], len(hit_rows)], strict=True):
+        for a, b in zip(first, [*first[1:], len(hit_rows)][: len(first)], strict=True):
             spans.setdefault(int(hit_rows[a]), []).append({"start": int(hit_words[a]), "length": int(b - a)})
         all_rows = range(len(self.ids))
         return pa.RecordBatch.from_arrays(
