@@ -47,7 +47,6 @@ NAMES = re.compile(
 CONTENT = frozenset(("article", "main"))
 #: End tags that browsers imply: an opening tag closes an open element of these kinds.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Furniture that an enclosing end tag may close, if its own is missing, is tracked by depth.
 WHITE = re.compile(r"\s+")
 SPREAD = 1.0
 
