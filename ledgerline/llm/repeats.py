@@ -49,15 +49,15 @@ def anchored_windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
         return none, none, none, none.astype(np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_SPREAD[data] * powers(len(data)), out=sums[1:])
-    least = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(len(data), inverse=True)[: len(data) - ANCHOR + 1])
-    hashes, place = least, np.arange(len(least), dtype=np.int32)
+    hashes = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(len(data), inverse=True)[: len(data) - ANCHOR + 1])
+    low = np.uint64(2**32 - 1)
+    least = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
     reach, goal = 1, PASSAGE - ANCHOR + 1
     while reach < goal:
         step = min(reach, goal - reach)
-        later = least[step:] < least[:-step]
-        least = np.where(later, least[step:], least[:-step])
-        place = np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
         reach += step
+    place = (least & low).astype(np.int64)
     row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[: len(place)]
     inside = np.arange(len(place)) + PASSAGE <= ends[row + 1]
     new = np.concatenate([[True], (np.diff(place) != 0) | (np.diff(row) != 0) | (np.diff(inside.view(np.int8)) != 0)])
@@ -93,13 +93,13 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     hashes = np.frombuffer(b"".join(table.column("anchors").to_pylist()), np.uint64)
     flat = [table.column(c).combine_chunks().flatten().to_numpy() for c in ("doc_ids", "counts")]
     docs = np.repeat(*flat)
-    order = np.argsort(hashes, kind="stable")
+    order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(hashes) != 0]))
-    size = np.diff(np.append(first, len(hashes)))
-    several = np.repeat(np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first), size)
-    pairs = np.unique(np.stack([docs[several], hashes[several].view(np.int64)], 1), axis=0)
-    return pa.table({"doc_id": pairs[:, 0], "anchor": pairs[:, 1]})
+    new = np.concatenate([[True], (np.diff(hashes) != 0) | (np.diff(docs) != 0)])
+    hashes, docs = hashes[new], docs[new]
+    same = np.concatenate([[False], np.diff(hashes) == 0, [False]])
+    several = same[1:] | same[:-1]
+    return pa.table({"doc_id": docs[several], "anchor": hashes[several].view(np.int64)})
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,37 +120,40 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes in order of their first ``depth`` symbols (0 to 256), by doubling from seven."""
-    padded = np.concatenate([symbols.astype(np.uint64), np.zeros(7, np.uint64)])
-    key = np.zeros(len(symbols), np.uint64)
-    for i in range(7):
-        key = key * np.uint64(257) + padded[i : i + len(symbols)]
-    length = 7
-    while True:
-        order = np.argsort(key, kind="stable")
-        if length >= depth:
-            return order
-        rank = np.empty(len(key), np.uint64)
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)]).astype(np.uint64)
-        after = np.zeros_like(rank)
-        after[:-length] = rank[length:] + np.uint64(1)
-        key = rank * np.uint64(len(rank) + 1) + after
-        length *= 2
-
-
-def common_prefixes(symbols: np.ndarray, order: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Symbols each suffix shares with the one before it in ``order``; ``left`` is what remains of its text."""
-    shared = np.zeros(len(order), np.int64)
-    a, b = order[:-1], order[1:]
-    most = np.minimum(left[a], left[b])
-    open_, k = np.arange(len(a)), 0
+def suffix_array(symbols: np.ndarray, left: np.ndarray, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes that share ``at_least`` symbols (0 to 256) with another, in order, and what each shares with the one before.
+
+    ``left`` is what remains of the text at each symbol.  Shorter common
+    prefixes are of no interest, so the first ``at_least`` symbols are ordered
+    by their hash and only those after them by value.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SPREAD[symbols - 1] * powers(len(symbols)))])
+    at = np.flatnonzero(left >= at_least)
+    heads = (sums[at + at_least] - sums[at]) * powers(len(symbols), inverse=True)[at]
+    order = np.argsort(heads, kind="stable")
+    same = np.concatenate([[False], np.diff(heads[order]) == 0, [False]])
+    again = same[1:] | same[:-1]
+    at, head = at[order][again], np.cumsum(~same[:-1])[again]
+
+    padded = np.concatenate([symbols, np.zeros(7, symbols.dtype)]).astype(np.uint64)
+    keys = []
+    for begin in range(at_least, int(left[at].max(initial=0)), 7):
+        key = np.zeros(len(at), np.uint64)
+        for i in range(begin, begin + 7):
+            key = key * np.uint64(257) + np.where(i < left[at], padded[np.minimum(at + i, len(symbols))], np.uint64(0))
+        keys.append(key)
+    order = np.lexsort((*reversed(keys), head))
+    at, head = at[order], head[order]
+
+    shared = np.zeros(len(at), np.int64)
+    open_ = np.flatnonzero(np.diff(head) == 0)
+    most, k = np.minimum(left[at[:-1]], left[at[1:]]), at_least
     while len(open_):
-        open_ = open_[(most[open_] > k)]
-        open_ = open_[symbols[a[open_] + k] == symbols[b[open_] + k]]
-        k += 1
         shared[open_ + 1] = k
-    return shared
+        open_ = open_[most[open_] > k]
+        open_ = open_[symbols[at[open_] + k] == symbols[at[open_ + 1] + k]]
+        k += 1
+    return at, shared
 
 
 def maximal_repeats(texts: list[bytes], at_least: int = PASSAGE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -165,9 +168,7 @@ def maximal_repeats(texts: list[bytes], at_least: int = PASSAGE) -> Iterator[tup
     row = np.repeat(np.arange(len(texts)), sizes + 1)
     symbols[np.arange(len(symbols)) != begins[row + 1] - 1] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
     left = begins[row + 1] - 1 - np.arange(len(symbols))
-    order = suffix_array(symbols, int(sizes.max(initial=1)))
-    order = order[left[order] >= at_least]
-    shared = common_prefixes(symbols, order, left)
+    order, shared = suffix_array(symbols, left, at_least)
     before = np.where(order == begins[row[order]], -1, symbols[order - 1])
     changes = np.cumsum(np.concatenate([[0], (before[1:] != before[:-1]) | (before[1:] < 0)]))
     stack: list[tuple[int, int]] = []
@@ -184,7 +185,12 @@ def maximal_repeats(texts: list[bytes], at_least: int = PASSAGE) -> Iterator[tup
 
 
 def _earlier(table: pa.Table) -> pa.Table:
-    """For the fragments of one bucket, the runs that a document before their own first one has."""
+    """For the fragments of one bucket, the runs that a document before their own first one has.
+
+    An anchor with a single fragment has nothing to compare.
+    """
+    _, anchor, times = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+    table = table.filter(pa.array(times[anchor] > 1))
     texts = table.column("fragment").to_pylist()
     owner = table.column("owner").to_numpy()
     found: list[np.ndarray] = []
