@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,22 +186,26 @@ def maximal_repeats(texts: list[bytes], at_least: int = PASSAGE) -> Iterator[tup
 
 
 def _earlier(table: pa.Table) -> pa.Table:
-    """For the fragments of one bucket, the runs that a document before their own first one has.
+    """For the distinct fragments of one bucket, the runs that an earlier document has.
 
-    An anchor with a single fragment has nothing to compare.
+    A run applies to every document after ``first`` that has the fragment.  A
+    fragment of several documents is such a run itself; an anchor with a single
+    fragment has nothing else to compare.
     """
-    _, anchor, times = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
-    table = table.filter(pa.array(times[anchor] > 1))
-    texts = table.column("fragment").to_pylist()
+    size = pc.binary_length(table.column("fragment")).to_numpy()
     owner = table.column("owner").to_numpy()
-    found: list[np.ndarray] = []
-    for length, rows, places in maximal_repeats(texts):
+    copied = np.flatnonzero(table.column("last").to_numpy() > owner)
+    found = [np.stack([copied, np.zeros_like(copied), size[copied], owner[copied]], 1)]
+    _, anchor, times = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+    compared = np.flatnonzero(times[anchor] > 1)
+    for length, rows, places in maximal_repeats(table.column("fragment").take(pa.array(compared)).to_pylist()):
+        rows = compared[rows]
         first = owner[rows].min()
         later = owner[rows] > first
         if later.any():
             n = int(later.sum())
             found.append(np.stack([rows[later], places[later], np.full(n, length), np.full(n, first)], 1))
-    runs = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
+    runs = np.concatenate(found)
     return pa.table(
         {
             "anchor": table.column("anchor").to_numpy()[runs[:, 0]],
@@ -246,16 +251,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     fragments = stored(texts.join(per_doc, "doc_id").mapInArrow(_fragments, _FRAGMENTS), "fragments")
 
     keyed = fragments.withColumn("fragment_key", F.xxhash64("fragment"))
-    distinct = keyed.groupBy("anchor", "fragment_key").agg(F.min("doc_id").alias("owner"), F.min("fragment").alias("fragment"))
+    distinct = keyed.groupBy("anchor", "fragment_key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.min("fragment").alias("fragment"))
     arrays = F.lit(1 + int(fragments.agg(F.sum(F.octet_length("fragment"))).first()[0] or 0) // ARRAY_BYTES)
-    earlier = distinct.groupBy(F.pmod("anchor", arrays).alias("bucket")).applyInArrow(_earlier, _RUNS)
-    earlier = stored(earlier, "earlier")
-
-    at = keyed.select("anchor", "fragment_key", "doc_id", F.col("start").alias("at"), F.octet_length("fragment").alias("size"))
-    owners = at.groupBy("anchor", "fragment_key").agg(F.min("doc_id").alias("owner"))
-    whole = at.join(owners, ["anchor", "fragment_key"]).where("doc_id > owner").select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("stop"))
-    partly = at.join(earlier, ["anchor", "fragment_key"]).where("doc_id > first")
-    return whole.union(partly.select("doc_id", F.col("at") + F.col("start"), F.col("at") + F.col("start") + F.col("length")))
+    earlier = stored(distinct.groupBy(F.pmod("anchor", arrays).alias("bucket")).applyInArrow(_earlier, _RUNS), "earlier")
+
+    at = keyed.select("anchor", "fragment_key", "doc_id", F.col("start").alias("at"))
+    begin = F.col("at") + F.col("start")
+    found = at.join(earlier, ["anchor", "fragment_key"]).where("doc_id > first")
+    return found.select("doc_id", begin.alias("start"), (begin + F.col("length")).alias("stop"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
