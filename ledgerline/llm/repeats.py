@@ -13,6 +13,7 @@ Equal windows have equal anchors, so windows with different anchors never need
 to meet.  Texts are cut into fragments, the windows of one anchor each; an
 anchor only one document has is dropped, equal fragments are stored once with
 their first document, and each task builds the array of its share of anchors.
+Copies of a whole text are known by its digest and need no fragments.
 """
 
 from __future__ import annotations
@@ -237,17 +238,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text, a passage or longer, a smaller doc_id has: (doc_id, size)."""
+    named = texts.where(F.octet_length("text") >= PASSAGE).select("doc_id", F.octet_length("text").alias("size"), F.unhex(F.md5("text")).alias("digest"))
+    first = named.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+    return named.join(first, "digest").where("doc_id > first").select("doc_id", "size")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Bytes of documents inside 50-byte strings that a smaller doc_id has too: (doc_id, start, stop).
 
     Spans may overlap.  ``docs`` has doc_id and text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    copies = stored(_whole_copies(texts), "copies")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + int(size / 16) // TASK_ANCHORS
     packed = texts.mapInArrow(_anchors(buckets), _PACKED)
     shared = packed.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id long, anchor long")
-    per_doc = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    per_doc = shared.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     fragments = stored(texts.join(per_doc, "doc_id").mapInArrow(_fragments, _FRAGMENTS), "fragments")
 
     keyed = fragments.withColumn("fragment_key", F.xxhash64("fragment"))
@@ -258,7 +267,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     at = keyed.select("anchor", "fragment_key", "doc_id", F.col("start").alias("at"))
     begin = F.col("at") + F.col("start")
     found = at.join(earlier, ["anchor", "fragment_key"]).where("doc_id > first")
-    return found.select("doc_id", begin.alias("start"), (begin + F.col("length")).alias("stop"))
+    spans = found.select("doc_id", begin.alias("start"), (begin + F.col("length")).alias("stop"))
+    return spans.union(copies.select("doc_id", F.lit(0), "size"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
