@@ -13,8 +13,8 @@ Documents that agree on a band of places are candidates.  Candidates are
 verified on their multisets.  A group of thousands of copies never becomes
 all its pairs: identical texts are one document from the start, each document
 is first compared with one leader of each band, and only pairs that the links
-found so far leave in different groups, and that have enough in common with
-any document at all, are compared after that.
+found so far leave in different groups are compared after that, unless the
+parities of their elements already show too many differences.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read_table, stored
@@ -34,9 +34,11 @@ SHINGLE = 5
 SIMILAR = 0.8
 PLACES = 80
 BAND = 4
+#: Parities kept of each document's elements, a multiple of 64.
+PARITIES = 1024
 
 _SIGNED = "doc_id long, words_key binary, bands array<long>"
-_BAGS = "doc_id long, bag array<long>"
+_BAGS = "doc_id long, bag array<long>, odd array<long>"
 
 
 def shingle_counts(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,14 +132,23 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles as a set: the second occurrence of a shingle is an element of its own."""
+    """Each document's shingles as a set: the second occurrence of a shingle is an element of its own.
+
+    ``odd`` has a bit for each share of all possible elements, set if the
+    document has an odd number of them.
+    """
     for part in parts_of(batches):
         rows, shingles, counts = shingle_counts(part.column("text"))
         turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        elements = mixed(np.repeat(shingles, counts) + (turn.astype(np.uint64) << np.uint64(44))).view(np.int64)
+        elements = mixed(np.repeat(shingles, counts) + (turn.astype(np.uint64) << np.uint64(44)))
+        odd = np.zeros(part.num_rows * PARITIES // 64, np.uint64)
+        place = (elements % np.uint64(PARITIES)).astype(np.int64)
+        owner = np.repeat(rows, counts)
+        np.bitwise_xor.at(odd, (owner * PARITIES + place) // 64, np.uint64(1) << (place % 64).astype(np.uint64))
         n = np.bincount(rows, counts, minlength=part.num_rows).astype(np.int32)
-        bags = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), elements)
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), bags], ["doc_id", "bag"])
+        bags = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), elements.view(np.int64))
+        parities = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * (PARITIES // 64), odd.view(np.int64))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), bags, parities], ["doc_id", "bag", "odd"])
 
 
 def _similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
@@ -148,23 +159,15 @@ def _similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
     return both.where(shared >= at_least * (F.size("_bag_a") + F.size("_bag_b") - shared)).select("a", "b")
 
 
-def _shareable(bags: DataFrame, some: DataFrame) -> DataFrame:
-    """How much each of ``some`` documents could share with another of them: (doc_id, size, shareable).
+def _may_be_similar(at_least: float) -> Column:
+    """False only for rows whose documents (size, odd) and (x_size, x_odd) differ too much to be similar.
 
-    Elements that only one of them has can be in no overlap.  That rules out
-    most pairs between documents edited in different places.
+    Where the parity of two documents differs, at least one element is not
+    common to both, so the places that differ never overstate the difference.
     """
-    own = bags.join(some, "doc_id", "left_semi")
-    alone = (
-        own.select("doc_id", F.explode("bag").alias("element"))
-        .groupBy("element")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-        .where("n = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("alone"))
-    )
-    sizes = own.select("doc_id", F.size("bag").alias("size")).join(alone, "doc_id", "left")
-    return sizes.select("doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable"))
+    places = [F.bit_count(F.col("x_odd")[i].bitwiseXOR(F.col("odd")[i])) for i in range(PARITIES // 64)]
+    differ = F.greatest(sum(places[1:], places[0]), F.abs(F.col("x_size") - F.col("size")))
+    return differ * (1 + at_least) <= (1 - at_least) * (F.col("x_size") + F.col("size")) + 1e-6
 
 
 def _pair(x: str, y: str) -> list:
@@ -204,15 +207,14 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
     sizes = in_group.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     apart = in_group.join(largest.select("key", F.col("top.component").alias("top")), "key")
-    apart = stored(apart.join(_shareable(bags, apart.select("doc_id").distinct()), "doc_id"), "apart")
+    apart = stored(apart.join(bags.select("doc_id", F.size("bag").alias("size"), "odd"), "doc_id"), "apart")
     fewer = apart.where("component != top").select(
-        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "size", "shareable")]
+        "key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "component", "size", "odd")]
     )
-    enough = F.least("x_shareable", "shareable") >= at_least / (1 + at_least) * (F.col("x_size") + F.col("size"))
     across = (
         fewer.join(apart, "key")
         .where("x_component != component and (component = top or x_doc_id < doc_id)")
-        .where(enough)
+        .where(_may_be_similar(at_least))
         .select(*_pair("x_doc_id", "doc_id"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
