@@ -12,9 +12,11 @@ own.  A shingle that occurs a thousand times thus costs ten processes.
 Documents that agree on a band of places are candidates.  Candidates are
 verified on their multisets.  A group of thousands of copies never becomes
 all its pairs: identical texts are one document from the start, each document
-is first compared with one leader of each band, and only pairs that the links
-found so far leave in different groups are compared after that, unless the
-parities of their elements already show too many differences.
+is first compared with two leaders of each band: one drawn by hash, and the one
+that agrees with most documents over all bands, which tends to be the original
+that the others were changed from.  Only pairs that these links leave in
+different groups are compared after that, unless the parities of their elements
+already show too many differences.
 """
 
 from __future__ import annotations
@@ -193,8 +195,11 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
     banded = copies.select("doc_id", F.posexplode("bands").alias("band", "key"))
     lead = F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id"))["doc_id"]
     leaders = banded.groupBy("key").agg(lead.alias("leader"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(banded.join(leaders, "key").select("key", "doc_id", "leader"), "buckets")
-    first = stored(buckets.where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct(), "pairs")
+    buckets = stored(banded.join(leaders, "key"), "buckets")
+    mates = buckets.groupBy("doc_id").agg(F.sum("n").alias("mates"))
+    central = buckets.join(mates, "doc_id").groupBy("key").agg(F.max(F.struct("mates", "doc_id"))["doc_id"].alias("leader"))
+    led = buckets.select("doc_id", "leader").unionByName(buckets.drop("leader").join(central, "key").select("doc_id", "leader"))
+    first = stored(led.where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct(), "pairs")
     members = buckets.select("doc_id").distinct()
     bags = stored(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_bags, _BAGS), "bags")
     links = stored(_similar(first, bags, at_least), "links")
