@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.plans.attribution import with_client
-from ledgerline.plans.gifts import current_gifts, staged_from
+from ledgerline.plans.gifts import cancellation_state, current_gifts, staged_from
 from ledgerline.plans.ledger import ledger_from
 from ledgerline.plans.reports import daily_by_category
+from ledgerline.sources.storage import ensure_checkpoint_dir
 from ledgerline.sources.tables import Inputs
 
 SEED = 7
@@ -28,43 +29,52 @@ SEED = 7
 
 # ------------------------------------------------------------ cancellation
 
-def plan_features(gifts: DataFrame, client_codes: DataFrame) -> DataFrame:
-    """One row per recurring plan with behaviour features and its label
-    (``cancelled``: a cancellation payload has arrived for the order)."""
-    g = with_client(gifts.where(F.col("is_recurring") == 1), client_codes)
+def plan_features(gifts: DataFrame, client_codes: DataFrame, days_before_end: int = 0) -> DataFrame:
+    """One row per recurring plan with what its gifts showed ``days_before_end``
+    days before the last gift of all; later gifts and refunds are not seen."""
+    end = gifts.agg(F.date_sub(F.max("et_created_date"), days_before_end).alias("_as_of"))
+    g = with_client(gifts.where(F.col("is_recurring") == 1), client_codes).crossJoin(F.broadcast(end))
+    seen = F.col("et_created_date") <= F.col("_as_of")
+    g = g.where(seen if days_before_end else F.coalesce(seen, F.lit(True)))
+    refunded = (F.col("is_refunded") == 1) & (F.to_date("utc_refunded_at") <= F.col("_as_of"))
     plans = g.groupBy("order_number").agg(
         F.min(F.coalesce("mapped_client", F.lit(S.UNKNOWN_CLIENT))).alias("wdl_client_code"),
         F.count(F.lit(1)).alias("gifts"),
         F.coalesce(F.max("recurring_gift_seq"), F.lit(0)).alias("max_seq"),
         F.avg(F.coalesce("amount", F.lit(0))).cast("double").alias("avg_amount"),
-        F.count(F.when(F.col("is_refunded") == 1, 1)).alias("refunded_gifts"),
+        F.count(F.when(refunded, 1)).alias("refunded_gifts"),
         F.max(F.when(F.col("recurring_period") == "weekly", 1).otherwise(0)).alias("weekly"),
         F.datediff(F.max("et_created_date"), F.min("et_created_date")).alias("active_days"),
-        F.max("et_created_date").alias("last_date"),
-        F.max("is_recurring_cancelled").alias("cancelled"),
+        F.datediff(F.max("_as_of"), F.max("et_created_date")).alias("days_since_last"),
+        F.max("_as_of").alias("as_of"),
     )
-    as_of = plans.agg(F.max("last_date").alias("_as_of"))
-    return plans.crossJoin(F.broadcast(as_of)).select(
-        "*", F.datediff("_as_of", "last_date").alias("days_since_last")
-    ).drop("_as_of")
+    return plans.na.fill(0, PLAN_FEATURES)
 
 
 PLAN_FEATURES = ["gifts", "max_seq", "avg_amount", "refunded_gifts", "weekly", "active_days", "days_since_last"]
 
 
-def cancellation_risk_model(gifts: DataFrame, client_codes: DataFrame) -> DataFrame:
-    """Probability of cancellation for every active (not yet cancelled)
-    recurring plan, from a logistic regression over all plans."""
-    plans = plan_features(gifts, client_codes).na.fill(0, PLAN_FEATURES)
+def cancellation_risk_model(
+    gifts: DataFrame, cancellations: DataFrame, client_codes: DataFrame, horizon_days: int = 180
+) -> DataFrame:
+    """Probability that each active recurring plan is cancelled within ``horizon_days``.
+
+    A logistic regression learns from plans as they stood ``horizon_days``
+    before the last gift and were still active, and from whether they were
+    cancelled after that.  It then scores the plans active now on what is
+    known now.  ``cancellations`` has order_number and cancelled_at.
+    """
+    ended = cancellations.select("order_number", F.to_date("cancelled_at").alias("_ended"), F.lit(1.0).alias("cancelled"))
+    past = plan_features(gifts, client_codes, horizon_days).join(ended, "order_number", "left")
+    past = past.where("cancelled is null or _ended > as_of").na.fill(0.0, ["cancelled"])
+    now = plan_features(gifts, client_codes).join(ended, "order_number", "left_anti")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PLAN_FEATURES, outputCol="features"),
             LogisticRegression(labelCol="cancelled", featuresCol="features", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(plans.withColumn("cancelled", F.col("cancelled").cast("double")))
-    scored = model.transform(plans.where(F.col("cancelled") == 0))
-    return scored.select(
+    return pipeline.fit(past).transform(now).select(
         "order_number",
         "wdl_client_code",
         *PLAN_FEATURES,
@@ -224,8 +234,10 @@ def daily_dollars_forecast(daily: DataFrame, horizon: int = 30) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def cancellation_risk_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
-    return cancellation_risk_model(current_gifts(staged_from(spark, folder)), inputs.client_codes)
+    ensure_checkpoint_dir(spark)
+    staged = staged_from(spark, folder)
+    gifts = current_gifts(staged).checkpoint()
+    return cancellation_risk_model(gifts, cancellation_state(staged), Inputs(spark, folder).client_codes)
 
 
 def donor_value_forecast_job(spark: SparkSession, folder: str) -> DataFrame:

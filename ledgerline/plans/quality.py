@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas as S
 from ledgerline.operators.quality import repeated_values, values_outside
 from ledgerline.plans.attribution import attribute_gifts, finance_rows
-from ledgerline.plans.gifts import current_gifts, reconcile_events
+from ledgerline.plans.gifts import current_gifts, reconcile_events, staged_from
 from ledgerline.plans.ledger import donation_ledger, store_rows_from
 from ledgerline.plans.reports import daily_by_category, daily_donor_metrics, eligible_gifts
 from ledgerline.plans.staging import stage_payloads
@@ -52,27 +52,28 @@ def check_dollars_without_donations(daily: DataFrame) -> DataFrame:
     return daily.where((F.col("dollars_raised") > 0) & (F.col("number_of_donations") == 0))
 
 
-def _key_text(*parts: str) -> F.Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts])
-
-
 def check_lookup_key_repeats(codes: DataFrame, finance: DataFrame, categories: DataFrame) -> DataFrame:
-    """Join keys repeated in the hand-kept lookups, with whole-row repeats."""
-    def repeats(df: DataFrame, name: str, key: F.Column) -> DataFrame:
+    """Join keys repeated in the hand-kept lookups, with whole-row repeats.
+
+    Missing parts of a key count as empty text.  Rows are grouped on the parts
+    themselves, so a bar inside a value never merges two keys.
+    """
+    def repeats(df: DataFrame, name: str, *parts: str) -> DataFrame:
         whole = F.struct(*[F.col(c) for c in df.columns])
+        keys = [F.coalesce(F.col(p).cast("string"), F.lit("")).alias(f"_{p}") for p in parts]
         return (
-            df.groupBy(key.alias("key_text"))
+            df.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows"))
             .where(F.col("rows") > 1)
-            .select(F.lit(name).alias("lookup"), "key_text", "rows", "distinct_rows")
+            .select(F.lit(name).alias("lookup"), F.concat_ws("|", *[f"_{p}" for p in parts]).alias("key_text"), "rows", "distinct_rows")
         )
 
     return reduce(
         DataFrame.unionByName,
         [
-            repeats(codes, "entity_client_codes", _key_text("entity_id")),
-            repeats(finance_rows(finance), "finance_exclusions", _key_text("wdl_client_code", "order_number")),
-            repeats(categories, "source_categories", _key_text("wdl_client_code", "refcode", "form_name")),
+            repeats(codes, "entity_client_codes", "entity_id"),
+            repeats(finance_rows(finance), "finance_exclusions", "wdl_client_code", "order_number"),
+            repeats(categories, "source_categories", "wdl_client_code", "refcode", "form_name"),
         ],
     )
 
@@ -213,7 +214,7 @@ def check_unique_transactions_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def check_unique_gift_versions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return check_unique_gift_versions(Models(spark, folder).reconciled)
+    return check_unique_gift_versions(reconcile_events(staged_from(spark, folder)))
 
 
 def check_not_null_keys_job(spark: SparkSession, folder: str) -> DataFrame:

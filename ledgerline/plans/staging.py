@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.functions import clean_email, clean_phone, normalize_code, parse_money, parse_utc
+from ledgerline.sources.storage import publish_table
 from ledgerline.sources.tables import Inputs
 
 _CLEANERS = {
@@ -133,25 +134,20 @@ def payload_problems(raw: DataFrame) -> DataFrame:
 FLAGS = ["null_lineitem", "bad_type", "bad_money", "bad_time"]
 
 
-def validate_payloads(raw: DataFrame) -> DataFrame:
-    """Raw rows the staging job cannot read, one output row per raw row."""
-    flagged = payload_problems(raw)
-    has_problem = F.col(FLAGS[0]) | F.col(FLAGS[1]) | F.col(FLAGS[2]) | F.col(FLAGS[3])
-    return flagged.where(has_problem).select(
-        F.col("lineitems_lineitem_id").alias("lineitem_id"), "payload_type", "key", *FLAGS
-    )
+def validate_payloads(raw: DataFrame, quarantine: str = "payload_quarantine", staged: str = "staged_payloads") -> DataFrame:
+    """Stage the readable rows, set the others aside and report those.
 
-
-def quarantine_payloads(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write flagged raw rows to ``quarantine_path``; return the clean rows.
-
-    The clean rows go on to ``stage_payloads``; the flagged ones keep every
-    raw column plus the flags so they can be repaired and replayed.
+    Rows with a problem become the table ``quarantine``, with every raw column
+    and the flags, so that they can be repaired and delivered again.  All other
+    rows are staged into the table ``staged``.  Returns one row for each row
+    set aside.
     """
     flagged = payload_problems(raw)
     has_problem = F.col(FLAGS[0]) | F.col(FLAGS[1]) | F.col(FLAGS[2]) | F.col(FLAGS[3])
-    flagged.where(has_problem).write.mode("overwrite").parquet(quarantine_path)
-    return flagged.where(~has_problem).select(*raw.columns)
+    publish_table(stage_payloads(flagged.where(~has_problem)), staged)
+    return publish_table(flagged.where(has_problem), quarantine).select(
+        F.col("lineitems_lineitem_id").alias("lineitem_id"), "payload_type", "key", *FLAGS
+    )
 
 
 # ---------------------------------------------------------------- jobs
@@ -181,11 +177,5 @@ def normalize_codes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine unreadable rows under the shared folder, report the flags."""
-    from ledgerline.sources.storage import new_version_path, shared_dir
-
-    raw = Inputs(spark, folder).payloads
-    clean = quarantine_payloads(raw, new_version_path(f"{shared_dir(spark)}/tables", "payload_quarantine"))
-    # The clean rows are what staging consumes; building the plan checks it.
-    stage_payloads(clean)
-    return validate_payloads(raw)
+    """Stage the payload log and report the rows that cannot be read."""
+    return validate_payloads(Inputs(spark, folder).payloads)

@@ -8,15 +8,32 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
-from ledgerline.plans import quality
+from ledgerline.plans import quality, staging
 from ledgerline.plans.quality import Models
+from ledgerline.sources.tables import PAYLOADS, read_table
 
 
-def test_clean_lookups_have_no_transaction_repeats_beyond_known_fanout(spark, sf001):
-    m = Models(spark, sf001)
-    repeated = quality.check_unique_transactions(m.ledger)
-    # every repeated processor id comes from a repeated crosswalk or label key
-    assert repeated.where(F.col("occurrences") < 2).count() == 0
+def test_repeated_transactions_are_found(spark):
+    ledger = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "wdl_transaction_id string")
+    assert [tuple(r) for r in quality.check_unique_transactions(ledger).collect()] == [("a", 2)]
+
+
+def test_bars_inside_keys_do_not_merge_them(spark):
+    codes = spark.createDataFrame([], S.CLIENT_CODES_SCHEMA)
+    finance = spark.createDataFrame([("A|B", "C", True), ("A", "B|C", True)], S.FINANCE_EXCLUSIONS_SCHEMA)
+    labels = spark.createDataFrame([], S.SOURCE_CATEGORIES_SCHEMA)
+    assert quality.check_lookup_key_repeats(codes, finance, labels).count() == 0
+
+
+def test_unreadable_payloads_are_set_aside(spark, odd):
+    raw = read_table(spark, odd, PAYLOADS)
+    # amounts and types damaged on purpose for the test
+    damaged = raw.withColumn("lineitems_amount", F.when(F.col("lineitems_lineitem_id") % 5 == 0, "12 or so").otherwise(F.col("lineitems_amount")))
+    report = staging.validate_payloads(damaged, "test_quarantine", "test_staged")
+    assert report.where("lineitem_id % 5 = 0 and not bad_money").count() == 0
+    assert report.where("bad_money").count() >= raw.where("lineitems_lineitem_id % 5 = 0").count() > 0
+    assert spark.table("test_quarantine").count() == report.count()
+    assert spark.table("test_staged").count() + report.count() == raw.count()
 
 
 def test_repeated_crosswalk_row_is_found(spark):

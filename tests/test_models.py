@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import models
 from ledgerline.plans.attribution import attributed_from
+from ledgerline.plans.gifts import current_gifts, staged_from
 from ledgerline.plans.ledger import ledger_from
 from ledgerline.plans.reports import daily_by_category
 
@@ -28,3 +29,11 @@ def test_daily_forecast_intervals(spark, sf001):
 def test_donor_forecast_non_negative(spark, sf001):
     out = models.donor_value_forecast(ledger_from(spark, sf001))
     assert out.count() > 0 and out.where("forecast_12m_dollars < 0").count() == 0
+
+
+def test_cancellation_risk_covers_active_plans(spark, sf001):
+    gifts = current_gifts(staged_from(spark, sf001)).where("is_recurring = 1 and order_number is not null")
+    active = {r[0] for r in gifts.where("is_recurring_cancelled = 0").select("order_number").distinct().collect()}
+    rows = models.cancellation_risk_model_job(spark, sf001).where("order_number is not null").collect()
+    assert {r.order_number for r in rows} == active and len(rows) == len(active)
+    assert all(0 <= r.cancel_probability <= 1 for r in rows)
