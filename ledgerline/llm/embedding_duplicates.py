@@ -93,6 +93,22 @@ def _near_pairs(unit: np.ndarray, left: np.ndarray, right: np.ndarray, at_least:
     return near
 
 
+def _spread(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches by the links (left, right) and those that ``root`` stands for.
+
+    Rows of one band value are in the order of their ids, so the smallest row has the smallest id.
+    """
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    left, right = np.append(left, moved), np.append(right, root[moved])
+    root = root.copy()
+    while (root[left] != root[right]).any():
+        least = np.minimum(root[left], root[right])
+        np.minimum.at(root, left, least)
+        np.minimum.at(root, right, least)
+        root = root[root]
+    return root
+
+
 def _compare(at_least: float):
     def group(pdf: pd.DataFrame) -> pd.DataFrame:
         """Links between vectors of one band value: within a block, or between two blocks."""
@@ -101,7 +117,7 @@ def _compare(at_least: float):
         low, high = pdf["low"].to_numpy(), pdf["high"].to_numpy()
         same = pdf.groupby(["label", "size", "band", "key", "low", "high"], sort=False).ngroup().to_numpy()
         ends = np.searchsorted(same, same, "right")
-        n, lowest = np.zeros(len(pdf), np.int64), ids.copy()
+        n, root = np.zeros(len(pdf), np.int64), np.arange(len(pdf))
         for size, rows in pdf.groupby("size").indices.items():
             unit = np.zeros((len(pdf), size))
             unit[rows] = np.stack(pdf["vector"].to_numpy()[rows])
@@ -118,13 +134,8 @@ def _compare(at_least: float):
                 once = _first_shared(keys[left], keys[right], pdf["band"].to_numpy()[left])
                 left, right = left[once], right[once]
                 n += np.bincount(left, minlength=len(n)) + np.bincount(right, minlength=len(n))
-                while len(left):
-                    least = np.minimum(lowest[left], lowest[right])
-                    if (lowest[left] == least).all() and (lowest[right] == least).all():
-                        break
-                    np.minimum.at(lowest, left, least)
-                    np.minimum.at(lowest, right, least)
-        return pd.DataFrame({"vec_id": ids, "n_links": n, "lowest": lowest})[n > 0]
+                root = _spread(root, left, right)
+        return pd.DataFrame({"vec_id": ids, "n_links": n, "lowest": ids[root]})[n > 0]
 
     return group
 

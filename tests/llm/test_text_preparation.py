@@ -79,6 +79,18 @@ def test_near_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(200, 205))
 
 
+def test_chains_in_a_crowded_band_stay_whole(spark):
+    n, step = 1500, 2e-4
+    ids = np.random.default_rng(5).permutation(n)
+    angles = step * (np.arange(n) + np.arange(n) // 500)
+    rows = [(int(i), [float(np.cos(a)), float(np.sin(a))] + [0.0] * 30, 0) for i, a in zip(ids, angles, strict=True)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = rows_by_id(embedding_duplicates.near_vectors(df, float(np.cos(1.5 * step))))
+    for chain in np.split(ids, 3):
+        assert {got[i].component_id for i in chain} == {chain.min()}
+        assert [i for i in chain if got[i].kept] == [chain.min()]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 5 + i % 60), f"s{i % 5}" if i % 6 else None, "") for i in range(400)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).toPandas()
