@@ -26,7 +26,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Patterns by kind; where two could begin at one place, the earlier one counts.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "token": r"(?<=(?:token|secret|password|passwd|api[_-]?key)[\"' ]{0,2}[=:][\"' ]{0,2})[A-Za-z0-9_/+-]{12,}|\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    "token": r"(?<=(?i:token|secret|password|passwd|api[_-]?key)[\"' ]{0,2}[=:][\"' ]{0,2})[A-Za-z0-9_/+-]{12,}|\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",

@@ -117,6 +117,14 @@ def test_personal_data_has_consistent_stand_ins(spark):
     assert "Roe" not in got[4] and got[4].split()[2].strip(",") == got[4].split()[-1]
 
 
+def test_personal_data_in_capitals(spark):
+    # the secret and the address are made up
+    text = 'TOKEN = "0A1B2C3D4E5F6071", API_KEY=QWERTZUIOPAS OF ANNA@MAIL.EXAMPLE.COM'
+    shown = privacy.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert not any(x in shown for x in ("0A1B2C3D4E5F6071", "QWERTZUIOPAS", "ANNA@"))
+    assert shown.startswith('TOKEN = "') and "API_KEY=" in shown
+
+
 def test_page_text():
     page = "<nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>T&amp;C</h1><p>One\n two<br>three<p><b>f</b>our</article><footer>x"
     assert page_text.main_text(page) == "T&C One two three four"
