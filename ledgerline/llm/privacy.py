@@ -1,7 +1,8 @@
 """Replace personal data by stand-ins that look alike.
 
 E-mail and network addresses, phone, card, account and social security
-numbers, access tokens and names after a title are found by pattern.  Each
+numbers, access tokens and names after a title are found by pattern; the words
+of such a name are then found in the rest of the document, too.  Each entity
 gets a stand-in drawn from a keyed hash: digits stay digits, letters stay
 letters of their script and case, separators stay in place, and a name keeps
 the ending of its gender.  The same entity has the same stand-in in every
@@ -20,7 +21,17 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import read_table, stored
 
 TITLES_F = "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra"
-TITLES_M = "Mr|Monsieur|Herr|Señor|Sr"
+TITLES_M = "Mr|Monsieur|Herrn?|Señor|Sr"
+TITLES = f"{TITLES_F}|{TITLES_M}|Dr|Doctor|Doktor|Professor|Prof"
+#: In capitals, short titles need their full stop: MS and DR alone mean other things.
+CAPITAL_TITLES = r"MRS\.?|MISS|MADAME|MME\.?|FRAU|SEÑORA|SRA\.?|MONSIEUR|HERRN?|SEÑOR|DOCTOR|DOKTOR|PROFESSOR|PROF\.?|(?:MS|MR|SR|DR)\."
+TITLE_RUN = rf"(?:(?:{TITLES})\.? )+"
+CAPITAL_RUN = rf"(?:(?:{CAPITAL_TITLES}) )+"
+#: A word of a name, without the ending of a genitive.
+NAME_WORD = r"\p{Lu}['’]?\p{L}+(?:-\p{L}{2,}|['’]\p{Lu}\p{L}+)*"
+CAPITAL_WORD = r"\p{Lu}['’]?\p{Lu}+(?:['’-]\p{Lu}{2,})*(?!\p{Ll})"
+INITIALS = r"(?:\p{Lu}\. ?)*"
+MENTION = rf"(?<![\p{{L}}\p{{N}}]){NAME_WORD}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 #: Patterns by kind; where two could begin at one place, the earlier one counts.
@@ -32,7 +43,7 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "name": rf"\b(?:{TITLES_F}|{TITLES_M})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"\b{TITLE_RUN}{INITIALS}{NAME_WORD}(?: {INITIALS}{NAME_WORD})?|\b{CAPITAL_RUN}{INITIALS}{CAPITAL_WORD}(?: {INITIALS}{CAPITAL_WORD})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -46,17 +57,24 @@ def entity_kind(value: Column) -> Column:
     return F.coalesce(*kinds, F.lit("token"))
 
 
+def titles_of(value: Column) -> Column:
+    """The titles that a found name begins with, up to the name itself."""
+    return F.regexp_extract(value, f"^(?:{TITLE_RUN}|{CAPITAL_RUN})", 0)
+
+
 def entity_parts(kind: Column, value: Column) -> Column:
     """What identifies an entity, without its writing: array of (sort, canon).
 
     A name has a part for each of its words, so that a later mention by family
-    name alone gets the same family name.
+    name alone gets the same family name.  Initials are left out.
     """
-    words = F.slice(F.split(value, " "), 2, 9)
-    woman = F.when(value.rlike(f"^(?:{TITLES_F})\\b"), "given name, f").otherwise("given name, m")
+    titles = titles_of(value)
+    words = F.regexp_extract_all(F.substring(value, F.length(titles) + 1, F.length(value)), F.lit(NAME_WORD), F.lit(0))
+    women, men = (rf"\b(?:{t}|{t.upper()})\b" for t in (TITLES_F, TITLES_M))
+    given = F.when(titles.rlike(women), "given name, f").when(titles.rlike(men), "given name, m").otherwise("given name")
     names = F.transform(
         words,
-        lambda w, i: F.struct(F.when(i < F.size(words) - 1, woman).otherwise(F.lit("family name")).alias("sort"), F.lower(w).alias("canon")),
+        lambda w, i: F.struct(F.when(i < F.size(words) - 1, given).otherwise(F.lit("family name")).alias("sort"), F.lower(w).alias("canon")),
     )
     digits = F.regexp_replace(value, r"\D", "")
     canon = F.when(kind.isin("phone", "card", "ssn"), digits).when(kind == "email", F.lower(value)).when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
@@ -110,7 +128,8 @@ def written_like(kind: Column, value: Column, parts: Column) -> Column:
     filled = F.array_join(
         F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[A-Za-z0-9]"), F.substring(first, before(i) + 1, F.lit(1))).otherwise(c)), ""
     )
-    names = F.concat_ws(" ", F.substring_index(value, " ", 1), F.array_join(F.transform(parts, F.initcap), " "))
+    names = F.concat(titles_of(value), F.array_join(F.transform(parts, F.initcap), " "))
+    names = F.when(value == F.upper(value), F.upper(names)).otherwise(names)
     return (
         F.when(kind == "name", names)
         .when(kind.isin("phone", "card", "ssn", "iban"), filled)
@@ -119,6 +138,24 @@ def written_like(kind: Column, value: Column, parts: Column) -> Column:
     )
 
 
+def with_known_gender(parts: DataFrame) -> DataFrame:
+    """``parts`` where a given name after a title such as Dr. has the gender it has after other titles."""
+    known = parts.where(F.col("sort").startswith("given name, ")).groupBy("canon").agg(F.min("sort").alias("_known"))
+    sort = F.when(F.col("sort") == "given name", F.coalesce("_known", "sort")).otherwise(F.col("sort"))
+    return parts.join(known, "canon", "left").withColumn("sort", sort).drop("_known")
+
+
+def without_mentions(text: Column, names: Column) -> Column:
+    """``text`` with every word that is a key of ``names`` in lower case replaced by its value."""
+
+    def shown(word: Column) -> Column:
+        name = F.initcap(names[F.lower(word)])
+        return F.coalesce(F.when(word == F.upper(word), F.upper(name)).otherwise(name), word)
+
+    words = F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+    return F.array_join(F.zip_with(F.split(text, MENTION, -1), words, lambda a, w: F.concat(a, F.coalesce(shown(w), F.lit("")))), "")
+
+
 def distinct_stand_ins(parts: DataFrame, key: str) -> DataFrame:
     """One stand-in for each (sort, canon); no two alike, none equal to a real one."""
     open_ = parts.select("sort", "canon").distinct().withColumn("attempt", F.lit(0))
@@ -144,17 +181,21 @@ def replace_personal_data(docs: DataFrame, key: str = "ledgerline") -> DataFrame
     found = stored(found.distinct(), "entities")
     kinds = found.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
     parts = kinds.select("value", "kind", F.posexplode(entity_parts(F.col("kind"), F.col("value"))).alias("n", "part")).select("value", "kind", "n", "part.*")
-    parts = stored(parts, "parts")
-    named = parts.join(distinct_stand_ins(parts, key), ["sort", "canon"]).groupBy("value", "kind")
-    ordered = named.agg(F.array_sort(F.collect_list(F.struct("n", "drawn"))).alias("p"))
+    parts = with_known_gender(stored(parts, "parts"))
+    drawn = stored(parts.join(distinct_stand_ins(parts, key), ["sort", "canon"]), "drawn")
+    ordered = drawn.groupBy("value", "kind").agg(F.array_sort(F.collect_list(F.struct("n", "drawn"))).alias("p"))
     written = ordered.select("value", written_like(F.col("kind"), F.col("value"), F.col("p.drawn")).alias("shown"))
-    maps = (
-        found.join(written, "value")
-        .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value", "shown"))).alias("_shown"))
+    names = found.join(drawn.where("kind = 'name'"), "value").groupBy("doc_id", "canon").agg(F.max(F.struct("sort", "drawn"))["drawn"].alias("shown"))
+    entries = found.join(written, "value").select("doc_id", "value", "shown", F.lit(False).alias("word"))
+    entries = entries.unionByName(names.select("doc_id", F.col("canon").alias("value"), "shown", F.lit(True).alias("word")))
+    entry = F.struct("value", "shown")
+    maps = entries.groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.when(~F.col("word"), entry))).alias("_shown"),
+        F.map_from_entries(F.collect_list(F.when(F.col("word"), entry))).alias("_names"),
     )
     values = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     between = F.split("text", ANY, -1)
+    between = F.when(F.size("_names") > 0, F.transform(between, lambda a: without_mentions(a, F.col("_names")))).otherwise(between)
     rebuilt = F.array_join(F.zip_with(between, values, lambda a, v: F.concat(a, F.coalesce(F.col("_shown")[v], F.lit("")))), "")
     text = F.when(F.col("_shown").isNotNull() & (F.size(values) > 0), rebuilt).otherwise(F.col("text"))
     return docs.join(maps, "doc_id", "left").withColumn("text", text).select(*docs.columns)

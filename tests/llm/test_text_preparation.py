@@ -125,6 +125,19 @@ def test_personal_data_in_capitals(spark):
     assert shown.startswith('TOKEN = "') and "API_KEY=" in shown
 
 
+def test_names_are_replaced_wherever_a_document_repeats_them(spark):
+    # all persons are made up
+    texts = ["Mrs. Ada Roe called. Roe left Ada's number; ROE, not Roebuck.", "Prof. Dr. Ada B. Roe's talk", "Roe is a deer.", "DR. ADA ROE on MS Word"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in privacy.replace_personal_data(df).collect()}
+    given, family = got[0].split(" called")[0].split()[1:]
+    assert "Ada" != given and "Roe" != family
+    assert got[0] == f"Mrs. {given} {family} called. {family} left {given}'s number; {family.upper()}, not Roebuck."
+    assert got[1] == f"Prof. Dr. {given} {family}'s talk"
+    assert got[2] == texts[2]
+    assert got[3] == f"DR. {given.upper()} {family.upper()} on MS Word"
+
+
 def test_page_text():
     page = "<nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>T&amp;C</h1><p>One\n two<br>three<p><b>f</b>our</article><footer>x"
     assert page_text.main_text(page) == "T&C One two three four"
