@@ -175,9 +175,11 @@ def replace_personal_data(docs: DataFrame, key: str = "ledgerline") -> DataFrame
 
     ``docs`` has doc_id and text.  ``key`` decides the stand-ins: keep it
     secret, and use one key where they should agree.  NULL and empty texts stay
-    as they are.  Rows that share an id are treated alike.
+    as they are.  Rows that share an id are treated alike, and so are rows
+    without an id that share their text.
     """
-    found = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value"))
+    docs_by_key = docs.withColumn("_key", F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))))
+    found = docs_by_key.select("_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value"))
     found = stored(found.distinct(), "entities")
     kinds = found.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
     parts = kinds.select("value", "kind", F.posexplode(entity_parts(F.col("kind"), F.col("value"))).alias("n", "part")).select("value", "kind", "n", "part.*")
@@ -185,11 +187,11 @@ def replace_personal_data(docs: DataFrame, key: str = "ledgerline") -> DataFrame
     drawn = stored(parts.join(distinct_stand_ins(parts, key), ["sort", "canon"]), "drawn")
     ordered = drawn.groupBy("value", "kind").agg(F.array_sort(F.collect_list(F.struct("n", "drawn"))).alias("p"))
     written = ordered.select("value", written_like(F.col("kind"), F.col("value"), F.col("p.drawn")).alias("shown"))
-    names = found.join(drawn.where("kind = 'name'"), "value").groupBy("doc_id", "canon").agg(F.max(F.struct("sort", "drawn"))["drawn"].alias("shown"))
-    entries = found.join(written, "value").select("doc_id", "value", "shown", F.lit(False).alias("word"))
-    entries = entries.unionByName(names.select("doc_id", F.col("canon").alias("value"), "shown", F.lit(True).alias("word")))
+    names = found.join(drawn.where("kind = 'name'"), "value").groupBy("_key", "canon").agg(F.max(F.struct("sort", "drawn"))["drawn"].alias("shown"))
+    entries = found.join(written, "value").select("_key", "value", "shown", F.lit(False).alias("word"))
+    entries = entries.unionByName(names.select("_key", F.col("canon").alias("value"), "shown", F.lit(True).alias("word")))
     entry = F.struct("value", "shown")
-    maps = entries.groupBy("doc_id").agg(
+    maps = entries.groupBy("_key").agg(
         F.map_from_entries(F.collect_list(F.when(~F.col("word"), entry))).alias("_shown"),
         F.map_from_entries(F.collect_list(F.when(F.col("word"), entry))).alias("_names"),
     )
@@ -198,7 +200,7 @@ def replace_personal_data(docs: DataFrame, key: str = "ledgerline") -> DataFrame
     between = F.when(F.size("_names") > 0, F.transform(between, lambda a: without_mentions(a, F.col("_names")))).otherwise(between)
     rebuilt = F.array_join(F.zip_with(between, values, lambda a, v: F.concat(a, F.coalesce(F.col("_shown")[v], F.lit("")))), "")
     text = F.when(F.col("_shown").isNotNull() & (F.size(values) > 0), rebuilt).otherwise(F.col("text"))
-    return docs.join(maps, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return docs_by_key.join(maps, "_key", "left").withColumn("text", text).select(*docs.columns)
 
 
 def replaced_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:

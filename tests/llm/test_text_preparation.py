@@ -125,6 +125,14 @@ def test_personal_data_in_capitals(spark):
     assert shown.startswith('TOKEN = "') and "API_KEY=" in shown
 
 
+def test_personal_data_without_an_id(spark):
+    # the addresses are made up
+    rows = [(None, "Mail anna@mail.example.com"), (None, "Mail otto@mail.example.com"), (None, None)]
+    shown = [r.text for r in privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(shown) == 3 and None in shown
+    assert not any("anna@" in (t or "") or "otto@" in (t or "") for t in shown)
+
+
 def test_names_are_replaced_wherever_a_document_repeats_them(spark):
     # all persons are made up
     texts = ["Mrs. Ada Roe called. Roe left Ada's number; ROE, not Roebuck.", "Prof. Dr. Ada B. Roe's talk", "Roe is a deer.", "DR. ADA ROE on MS Word"]
