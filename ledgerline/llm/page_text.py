@@ -7,10 +7,12 @@ to tags, smoothed with a Gaussian over neighbouring lines, separates content
 from furniture: two clusters of smoothed ratios give the threshold, and the
 region of lines above it is the article.
 
-What a page itself declares goes first: elements such as ``nav`` or
+What a page itself declares is evidence: elements such as ``nav`` or
 ``footer``, and classes or roles that name adverts, notices or comments, never
-count as content, and a declared ``article`` or ``main`` is taken whole.
-Ratios decide only where a page declares no such region.
+count as content.  Lines in an ``article`` or ``main`` count as having more
+text, and where the ratios find most of such a region to be content, or most of
+the page's content in it, its short lines belong to the article, too.  Regions without much text, such as teasers, do not
+hide an article that stands elsewhere.
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ CONTENT = frozenset(("article", "main"))
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 WHITE = re.compile(r"\s+")
 SPREAD = 1.0
+#: How many times its text a line in a declared region counts for.
+DECLARED = 2.0
 
 
 class PageLines(HTMLParser):
@@ -132,11 +136,15 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     lines = page.finish()
-    declared = [text for text, _, region in lines if region]
-    if declared or not lines:
-        return " ".join(declared)
-    ratios = smoothed(np.log1p([len(text) / max(tags, 1) for text, tags, _ in lines]))
-    content = np.flatnonzero(ratios >= cluster_threshold(ratios))
+    if not lines:
+        return ""
+    sizes, regions = np.array([len(text) for text, _, _ in lines]), np.array([region for _, _, region in lines])
+    tags = np.array([max(tags, 1) for _, tags, _ in lines])
+    ratios = smoothed(np.log1p(np.where(regions > 0, DECLARED, 1.0) * sizes / tags))
+    dense = ratios >= cluster_threshold(ratios)
+    found = np.bincount(regions, sizes * dense)
+    whole = 2 * found >= np.minimum(np.bincount(regions, sizes), found.sum())
+    content = np.flatnonzero(dense | (regions > 0) & whole[regions])
     return " ".join(text for text, _, _ in lines[content[0] : content[-1] + 1])
 
 

@@ -152,6 +152,13 @@ def test_page_text():
     assert page_text.main_text(None) == page_text.main_text("") == ""
 
 
+def test_teasers_do_not_hide_the_page_text():
+    body = [prose(i, 40) for i in range(4)]
+    teasers = "".join(f"<article><a href='/{i}'><b>{prose(i, 2)}</b></a></article>" for i in range(10, 14))
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in body)}</div><div>{teasers}</div></body>"
+    assert page_text.main_text(page) == " ".join(body)
+
+
 def test_quality_and_language_on_unseen_rows(spark):
     rows = [(i, prose(i) if i % 2 else prose(i).upper().replace(" ", "!! "), i % 2) for i in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
