@@ -176,6 +176,19 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_id``, one row for each: its doc_id, or else a number of 2^62 or more made from its text.
+
+    Of rows that share an id, one with the smallest text counts.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+    repeated = stored(named.groupBy("_id").agg(F.count("*").alias("n")).where("n > 1").select("_id"), "repeated")
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("text").isNull(), "text")).alias("_row")
+    again = named.join(repeated, "_id", "left_semi").groupBy("_id").agg(first).select("_row.*", "_id")
+    return named.join(repeated, "_id", "left_anti").select(*docs.columns, "_id").unionByName(again)
+
+
 def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFrame:
     """The group of every document: (doc_id, group_id, kept).
 
@@ -184,9 +197,16 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
     is ``at_least`` or more; a group is whatever links connect, named by its
     smallest doc_id, and that document is the one kept.  NULL texts and texts
     without words are like no other.  Repeated rows of one id are one document
-    and give one row.
+    and give one row.  So are rows without an id that share their text; their
+    doc_id is a number made from it, larger than usual ids, so that a copy that
+    has an id is kept before them.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return _groups(_one_row_each(docs), at_least)
+
+
+def _groups(docs: DataFrame, at_least: float) -> DataFrame:
+    """The group of every document, where ``docs`` has a row for each ``_id``."""
+    texts = docs.select(F.col("_id").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signed, _SIGNED), "signatures")
     copies = stored(
         signed.where("words_key is not null").groupBy("words_key").agg(F.min(F.struct("doc_id", "bands")).alias("_one")).select("_one.*", "words_key"),
@@ -201,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
     led = buckets.select("doc_id", "leader").unionByName(buckets.drop("leader").join(central, "key").select("doc_id", "leader"))
     first = stored(led.where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct(), "pairs")
     members = buckets.select("doc_id").distinct()
-    bags = stored(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_bags, _BAGS), "bags")
+    bags = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(_bags, _BAGS), "bags")
     links = stored(_similar(first, bags, at_least), "links")
     groups = linked_components(links, "a", "b")
 
@@ -232,8 +252,7 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("words_key", F.coalesce("component", "doc_id").alias("group_id"))
     )
-    ids = signed.groupBy("doc_id").agg(F.min("words_key").alias("words_key"))
-    return ids.join(named, "words_key", "left").select(
+    return signed.select("doc_id", "words_key").join(named, "words_key", "left").select(
         "doc_id",
         F.coalesce("group_id", "doc_id").alias("group_id"),
         (F.coalesce("group_id", "doc_id") == F.col("doc_id")).alias("kept"),
@@ -241,9 +260,10 @@ def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFra
 
 
 def distinct_documents(docs: DataFrame, at_least: float = SIMILAR) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    dropped = near_duplicate_groups(docs, at_least).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each near-duplicate group, with all its columns."""
+    one = _one_row_each(docs)
+    dropped = _groups(one, at_least).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
+    return one.join(dropped, "_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

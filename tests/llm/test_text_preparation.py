@@ -64,6 +64,16 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    rows = [(None, prose(1)), (None, prose(1)), (7, prose(1)), (8, prose(1)), (None, prose(5)), (None, prose(5) + " end"), (9, prose(6)), (9, prose(6)), (9, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(df).collect()
+    assert len(groups) == 6 and sum(r.kept for r in groups) == 3
+    assert sum(r.group_id == 7 for r in groups) == 3
+    left = near_duplicates.distinct_documents(df).collect()
+    assert sorted((r.doc_id or 0, r.text[:20]) for r in left) == sorted([(7, prose(1)[:20]), (0, prose(5)[:20]), (9, prose(6)[:20])])
+
+
 def test_near_vectors_match_brute_force(spark):
     draw = np.random.default_rng(0)
     centers = draw.standard_normal((6, 32))
