@@ -63,6 +63,20 @@ def eastern_date(utc_ts: Column | str) -> Column:
     return utc_to_eastern(utc_ts).cast("date")
 
 
+def to_zone(ts: Column | str, from_zone: str, to_zone: str, to_second: bool = False) -> Column:
+    """A wall time of one zone as the wall time of the same instant in another.
+
+    A time that a zone skips in spring counts as that much later, and one that
+    it has twice in autumn as the first.  ``to_second`` drops the fraction of a
+    second beforehand, also of times before 1970, and never rounds up.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    if to_second:
+        second = F.floor(F.extract(F.lit("SECOND"), ts)).cast("decimal(8,6)")
+        ts = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), second)
+    return F.convert_timezone(F.lit(from_zone), F.lit(to_zone), ts)
+
+
 def hour_start(ts: Column | str) -> Column:
     """Cut a TIMESTAMP_NTZ to the start of its hour, staying NTZ."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.plans.attribution import attributed_from
-from ledgerline.sources.relations import discover_tables
+from ledgerline.sources.relations import discover_tables, open_tables
 from ledgerline.sources.tables import SHOP_ORDERS, SHOP_ORDERS_LEGACY, Inputs
 
 
@@ -66,6 +66,26 @@ def union_store_tables(spark: SparkSession, tables: Sequence[DataFrame]) -> Data
     return reduce(DataFrame.unionByName, [conform_store_orders(t) for t in tables])
 
 
+def as_ledger_rows(table: DataFrame) -> DataFrame:
+    """A prepared storefront table in the ledger's columns and types, matched by name; a missing column is NULL."""
+    present = {c.lower() for c in table.columns}
+    return table.select(
+        *[(F.col(c) if c in present else F.lit(None)).cast(kind).alias(c) for c, kind in S.LEDGER_COLUMNS]
+    )
+
+
+def open_discovered_store_tables(relations: DataFrame) -> DataFrame:
+    """Storefront orders of every table that discovery selects from the listing.
+
+    Each selected table is opened by its name in the catalog and read once.
+    Orders repeated within a table or held by several tables stay repeated;
+    without a selected table there are no rows.
+    """
+    tables = open_tables(discover_tables(relations))
+    nothing = relations.sparkSession.createDataFrame([], S.LEDGER_SCHEMA)
+    return reduce(DataFrame.unionByName, [as_ledger_rows(t) for t in tables]) if tables else nothing
+
+
 def donation_ledger(attributed: DataFrame, store_rows: DataFrame) -> DataFrame:
     """Processor rows followed by storefront rows; repeats are kept."""
     return attributed.select(*S.LEDGER_NAMES).unionByName(store_rows.select(*S.LEDGER_NAMES))

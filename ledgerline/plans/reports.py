@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas as S
 from ledgerline.operators.metrics import ratio_money, ratio_tenths
 from ledgerline.plans.ledger import ledger_from
+from ledgerline.sources.exports import export_sorted, read_export
 from ledgerline.sources.storage import ensure_checkpoint_dir
 
 CATEGORY_KEYS = [
@@ -198,6 +199,22 @@ def daily_donor_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_order(newest_first: bool) -> list[Column]:
+    """How the spreadsheet shows a report: by client, then day, then channel."""
+    day = F.col("et_created_date")
+    return [F.col("wdl_client_code"), day.desc_nulls_first() if newest_first else day.asc_nulls_last(), F.col("likely_source_type")]
+
+
+def export_sorted_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export both daily reports as ordered text and return the exported rows of the report by category."""
+    ensure_checkpoint_dir(spark)
+    ledger = ledger_from(spark, folder).checkpoint()
+    by_category = daily_by_category(ledger)
+    export_sorted(daily_donor_metrics(ledger), "daily_donor_metrics_export", report_order(newest_first=False))
+    path = export_sorted(by_category, "daily_by_category_export", report_order(newest_first=True))
+    return read_export(spark, path, by_category.schema)
+
+
 def eligible_gifts_job(spark: SparkSession, folder: str) -> DataFrame:
     return eligible_gifts(ledger_from(spark, folder))
 

@@ -8,11 +8,14 @@ the whole log without shipping it anywhere.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
 from ledgerline.functions import clean_email, clean_phone, normalize_code, parse_money, parse_utc
+from ledgerline.functions.times import to_zone
 from ledgerline.sources.storage import publish_table
 from ledgerline.sources.tables import Inputs
 
@@ -65,6 +68,34 @@ def parse_payload_times(raw: DataFrame) -> DataFrame:
     )
 
 
+# Zones (from, to) and whether to cut to the second, for reports outside the default zone.
+ZONE_SETTINGS = [("UTC", "US/Eastern", False), ("America/Phoenix", "US/Eastern", True)]
+
+
+def normalize_timestamps(raw: DataFrame, settings: Sequence[tuple[str, str, bool]] = ZONE_SETTINGS) -> DataFrame:
+    """Each distinct time text of the log as a wall time of chosen zones.
+
+    The text's own offset is applied first; the result is then taken as a wall
+    time of ``from_zone`` and shown in ``to_zone``.  One row per text and
+    setting; unreadable text gives NULL.
+    """
+    texts = _distinct_values(raw, S.RAW_TIME_COLUMNS, "raw_text").withColumn("_utc", parse_utc("raw_text"))
+    shown = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(source).alias("from_zone"),
+                    F.lit(target).alias("to_zone"),
+                    F.lit(cut).alias("to_second"),
+                    to_zone("_utc", source, target, cut).alias("wall_time"),
+                )
+                for source, target, cut in settings
+            ]
+        )
+    )
+    return texts.select("raw_text", shown)
+
+
 def parse_money_texts(raw: DataFrame) -> DataFrame:
     """Each distinct money text of the log with its decimal and validity."""
     texts = _distinct_values(raw, S.RAW_MONEY_COLUMNS, "raw_text")
@@ -160,6 +191,10 @@ def parse_payload_times_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_payload_times(Inputs(spark, folder).payloads)
 
 
+def normalize_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize_timestamps(Inputs(spark, folder).payloads)
+
+
 def parse_money_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_money_texts(Inputs(spark, folder).payloads)
 

@@ -225,6 +225,15 @@ FINANCE_EXCLUSIONS_SCHEMA = T.StructType(
         T.StructField("exclude_from_digital", T.BooleanType()),
     ]
 )
+DONOR_CONTACTS_SCHEMA = T.StructType(
+    [
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("email_address", T.StringType()),
+        T.StructField("phone_number", T.StringType()),
+        T.StructField("utc_updated_at", T.TimestampNTZType()),
+    ]
+)
+
 RELATIONS_SCHEMA = T.StructType(
     [
         T.StructField("table_schema", T.StringType()),

@@ -2,8 +2,8 @@
 
 Each client keeps its storefront orders in a same-named table in its own
 schema.  The listing (schema, table, type) is filtered with SQL LIKE rules;
-everything runs as one small Spark filter, nothing is collected unless the
-caller asks for the names to open the tables.
+everything runs as one small Spark filter.  Opening the tables brings their
+names to the driver, never their rows.
 """
 
 from __future__ import annotations
@@ -58,3 +58,14 @@ def discover_tables(
     if table_exclude:
         cond = cond & ~name.isin(list(table_exclude))
     return relations.filter(cond).select("table_schema", "table_name").distinct()
+
+
+def open_tables(selected: DataFrame) -> list[DataFrame]:
+    """The tables of a selection (table_schema, table_name), each opened once by its name.
+
+    The catalog does not tell names by their case, so a table listed in
+    several spellings is one table.  Other tables are never touched.
+    """
+    names = selected.select(F.lower("table_schema").alias("schema"), F.lower("table_name").alias("name")).distinct().collect()
+    quoted = [".".join("`{}`".format(part.replace("`", "``")) for part in row) for row in sorted(names)]
+    return [selected.sparkSession.table(name) for name in quoted]

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,23 +49,29 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def point_table_at(spark: SparkSession, name: str, path: str) -> None:
+def point_table_at(
+    spark: SparkSession, name: str, path: str, source: str = "parquet", schema: StructType | None = None, **options: object
+) -> None:
     """Create the catalog table ``name`` over ``path``, or move it there.
 
+    Files that do not hold their own schema need ``schema`` and the ``options``
+    to read them with.
+
     A view of that name gives way to the table.  If the columns changed, the
     table is defined anew; its files are only referenced and stay.
     """
     if "." not in name:
         spark.catalog.dropTempView(name)
     known = spark.catalog.tableExists(name)
-    if known and spark.table(name).dtypes != spark.read.parquet(path).dtypes:
+    columns = schema or spark.read.parquet(path).schema
+    if known and [(c.name, c.dataType) for c in spark.table(name).schema] != [(c.name, c.dataType) for c in columns]:
         spark.sql(f"DROP TABLE {_quote(name)}")
         known = False
     if known:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+        spark.catalog.createTable(name, path=path, source=source, schema=schema, **{k: str(v) for k, v in options.items()})
 
 
 def publish_table(

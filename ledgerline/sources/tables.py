@@ -21,6 +21,7 @@ FINANCE_EXCLUSIONS = "finance_exclusions"
 SHOP_ORDERS = "shop_orders"
 SHOP_ORDERS_LEGACY = "shop_orders_legacy"
 RELATIONS = "warehouse_relations"
+DONOR_CONTACTS = "donor_contacts"
 
 DECLARED: dict[str, StructType] = {
     PAYLOADS: S.RAW_PAYLOAD_SCHEMA,
@@ -30,6 +31,7 @@ DECLARED: dict[str, StructType] = {
     SHOP_ORDERS: S.STORE_ORDER_SCHEMA,
     SHOP_ORDERS_LEGACY: S.LEGACY_STORE_ORDER_SCHEMA,
     RELATIONS: S.RELATIONS_SCHEMA,
+    DONOR_CONTACTS: S.DONOR_CONTACTS_SCHEMA,
 }
 
 

@@ -36,7 +36,8 @@ from ledgerline.plans.staging import stage_payloads
 from ledgerline.sources.storage import publish_table
 
 
-def _winner_struct() -> Column:
+def winner_struct() -> Column:
+    """A payload led by its version rank, so that the largest is the newest version."""
     carry = [F.col(c).alias(c) for c in CURRENT_CARRY]
     return F.struct(*version_rank_fields(), F.col("key").alias("_tie_0"), *carry)
 
@@ -45,7 +46,7 @@ def batch_state(staged: DataFrame) -> DataFrame:
     """Fold one batch of staged payloads to one state row per line item."""
     is_refund = F.col("payload_type") == REFUNDS
     return staged.groupBy("lineitem_id").agg(
-        F.max(_winner_struct()).alias("_winner"),
+        F.max(winner_struct()).alias("_winner"),
         F.max(F.when(is_refund & F.col("lineitem_id").isNotNull(), 1).otherwise(0)).alias("_any_refund"),
         F.max(F.when(is_refund & F.col("lineitem_id").isNotNull(), F.col("utc_refunded_at"))).alias(
             "_latest_refund_at"
@@ -73,8 +74,8 @@ def combine_states(*states: DataFrame) -> DataFrame:
     )
 
 
-def state_to_current(state: DataFrame) -> DataFrame:
-    """Project stored gift state to the current-gift columns."""
+def state_to_current(state: DataFrame, *extra: str) -> DataFrame:
+    """Project gift state to the current-gift columns, and any extra ones."""
     w = {c: F.col(f"_winner.{c}") for c in CURRENT_CARRY}
     refunded = F.coalesce(F.col("_any_refund"), F.lit(0))
     return state.select(
@@ -97,6 +98,7 @@ def state_to_current(state: DataFrame) -> DataFrame:
         F.coalesce(F.col("is_recurring_cancelled"), F.lit(0)).alias("is_recurring_cancelled"),
         is_recurring(w["recurring_period"]).cast("int").alias("is_recurring"),
         F.when(refunded == 1, F.lit(0).cast(S.MONEY)).otherwise(w["amount"]).alias("post_refund_amount"),
+        *extra,
     )
 
 
