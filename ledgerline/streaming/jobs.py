@@ -21,7 +21,7 @@ from ledgerline.plans.attribution import attribute_gifts
 from ledgerline.plans.ledger import union_store_tables
 from ledgerline.plans.reports import CATEGORY_KEYS, daily_by_category
 from ledgerline.session import prepare_session
-from ledgerline.sources.storage import shared_dir
+from ledgerline.sources.storage import ensure_checkpoint_dir, shared_dir
 from ledgerline.streaming.merge import GiftStore
 
 
@@ -169,10 +169,11 @@ def stream_daily_by_category(
 
     Each batch is noted before it is merged.  If it comes again, the run
     stopped somewhere between merge and report, and every date is written
-    anew.  A date that lost its last row keeps one row without a count, which
+    anew, those that only the stored report still has too.  A date that lost its last row keeps one row without a count, which
     readers of the report skip.
     """
     prepare_session(spark)
+    ensure_checkpoint_dir(spark)
     store_rows = union_store_tables(spark, store_tables)
 
     def report_for(gifts: DataFrame, dates: DataFrame | None) -> DataFrame:
@@ -192,6 +193,13 @@ def stream_daily_by_category(
         spark.range(batch_id, batch_id + 1).write.mode("append").parquet(noted)
         return again
 
+    def reported_dates() -> DataFrame:
+        """The dates the report holds; gifts may have left them in a batch whose report was never written."""
+        try:
+            return spark.read.parquet(report_path).select(F.col("et_created_date").cast("date").alias("_d")).distinct()
+        except AnalysisException:
+            return spark.createDataFrame([], "_d date")
+
     def write_dates(report: DataFrame, dates: DataFrame | None = None) -> None:
         if dates is not None:
             filled = report.select(F.col("et_created_date").alias("_filled")).distinct()
@@ -211,9 +219,7 @@ def stream_daily_by_category(
         old, new = store.merge_raw(batch)
         if whole:
             every = store.current().select(F.col("et_created_date").alias("_d"))
-            if old is not None:
-                every = every.unionByName(old.select(F.col("et_created_date").alias("_d")))
-            write_dates(report_for(store.current(), None), every.distinct())
+            write_dates(report_for(store.current(), None), every.unionByName(reported_dates()).distinct().checkpoint())
             return
         dates = new.select(F.col("et_created_date").alias("_d"))
         if old is not None:

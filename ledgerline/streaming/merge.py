@@ -7,17 +7,14 @@ the latest refund time is a max, and a cancelled order stays cancelled (a
 set union).  So a batch of payloads can be merged into the stored state in
 any grouping or order, and merging the same batch twice changes nothing.
 
-State kept between batches:
+State kept between batches, both in hash buckets:
 
-* ``gift_state``: one row per line item with the winning payload (as a
-  struct whose leading fields are the version rank), the refund flag and
-  time, and the cancellation flag.
-* ``cancelled_orders``: every order that ever had a cancellation, so a gift
-  arriving after its plan's cancellation is still flagged.
+* gifts: one row per line item with the winning payload (as a struct whose
+  leading fields are the version rank) and the refund flag and time;
+* cancelled orders, so that a cancellation flags all gifts of its plan, those
+  that came before it and those still to come.
 
-Each merge rewrites the state copy-on-write: the new version is written in
-full and then the catalog name moves to it, so readers never see a partial
-table and a failed merge leaves the previous state untouched.
+A batch reads and rewrites only the buckets its rows fall into.
 """
 
 from __future__ import annotations
@@ -33,7 +30,7 @@ from ledgerline.functions.codes import is_recurring
 from ledgerline.operators.versions import version_rank_fields
 from ledgerline.plans.gifts import CANCELLATIONS, CURRENT_CARRY, REFUNDS
 from ledgerline.plans.staging import stage_payloads
-from ledgerline.sources.storage import publish_table
+from ledgerline.streaming.buckets import BUCKETS, BucketedTable
 
 
 def winner_struct() -> Column:
@@ -62,11 +59,8 @@ def batch_cancellations(staged: DataFrame) -> DataFrame:
     )
 
 
-def combine_states(*states: DataFrame) -> DataFrame:
-    """Per-key combine of state rows (the merge itself)."""
-    rows = states[0].select("lineitem_id", "_winner", "_any_refund", "_latest_refund_at")
-    for s in states[1:]:
-        rows = rows.unionByName(s.select("lineitem_id", "_winner", "_any_refund", "_latest_refund_at"))
+def combine_states(rows: DataFrame) -> DataFrame:
+    """One state row per line item out of any number (the merge itself)."""
     return rows.groupBy("lineitem_id").agg(
         F.max("_winner").alias("_winner"),
         F.max("_any_refund").alias("_any_refund"),
@@ -109,64 +103,32 @@ class GiftStore:
     spark: SparkSession
     prefix: str = "current_gift"
     root: str | None = None
+    buckets: int = BUCKETS
 
-    @property
-    def state_name(self) -> str:
-        return f"{self.prefix}_state"
-
-    @property
-    def cancelled_name(self) -> str:
-        return f"{self.prefix}_cancelled_orders"
+    def __post_init__(self) -> None:
+        self.gifts = BucketedTable(self.spark, f"{self.prefix}_state", "lineitem_id", combine_states, self.root, self.buckets)
+        self.cancelled = BucketedTable(
+            self.spark, f"{self.prefix}_cancelled_orders", "order_number", lambda rows: rows.select("order_number").distinct(), self.root, self.buckets
+        )
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.state_name)
-
-    def state(self) -> DataFrame:
-        return self.spark.table(self.state_name)
+        return self.gifts.exists()
 
-    def cancelled(self) -> DataFrame:
-        return self.spark.table(self.cancelled_name)
+    def _flagged(self, state: DataFrame) -> DataFrame:
+        """Gift state as current gifts, flagged if their order is cancelled."""
+        flag = self.cancelled.rows().select(F.col("order_number").alias("_order"), F.lit(1).alias("is_recurring_cancelled"))
+        return state_to_current(state.join(flag, F.col("_winner.order_number") == F.col("_order"), "left"))
 
     def current(self) -> DataFrame:
         """The stored current-gift table."""
-        return state_to_current(self.state())
-
-    def merge_staged(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Merge staged payloads; return (old current rows, new current rows)
-        of the line items the batch touched."""
-        incoming = batch_state(staged)
-        new_cancels = batch_cancellations(staged)
-        if not self.exists():
-            cancelled = new_cancels
-            merged = combine_states(incoming)
-            untouched = None
-            old_touched = None
-        else:
-            state = self.state()
-            cancelled = self.cancelled().unionByName(new_cancels).distinct()
-            order_of = F.col("_winner.order_number")
-            touched_keys = incoming.select("lineitem_id").unionByName(
-                state.join(new_cancels, order_of == new_cancels["order_number"], "left_semi").select("lineitem_id")
-            ).distinct()
-            old_touched = state.join(touched_keys, "lineitem_id", "left_semi")
-            merged = combine_states(old_touched, incoming)
-            untouched = state.join(touched_keys, "lineitem_id", "left_anti")
-        flagged = merged.join(
-            cancelled.withColumn("is_recurring_cancelled", F.lit(1)),
-            F.col("_winner.order_number") == F.col("order_number"),
-            "left",
-        ).select("lineitem_id", "_winner", "_any_refund", "_latest_refund_at", "is_recurring_cancelled")
-        # stored copies first: the new version must not read from itself
-        publish_table(cancelled, self.cancelled_name, self.root)
-        new_rows = publish_table(flagged, f"{self.state_name}_touched", self.root)
-        old_rows = (
-            publish_table(old_touched, f"{self.state_name}_replaced", self.root) if old_touched is not None else None
-        )
-        full = new_rows if untouched is None else untouched.unionByName(new_rows)
-        publish_table(full, self.state_name, self.root)
-        old_current = state_to_current(old_rows) if old_rows is not None else None
-        return old_current, state_to_current(new_rows)
+        return self._flagged(self.gifts.rows())
+
+    def merge_staged(self, staged: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+        """Merge staged payloads; return the line items in the batch as they were before (None at first) and as they are now."""
+        self.cancelled.merge(batch_cancellations(staged))
+        old, new = self.gifts.merge(batch_state(staged))
+        return None if old is None else self._flagged(old), self._flagged(new)
 
-    def merge_raw(self, raw_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def merge_raw(self, raw_batch: DataFrame) -> tuple[DataFrame | None, DataFrame]:
         """Stage a batch of raw payload rows and merge it."""
         return self.merge_staged(stage_payloads(raw_batch))

@@ -33,13 +33,13 @@ def expected_current(raw):
 
 
 def test_yearly_upserts_equal_rebuild(spark, raw, scratch):
-    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch)
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=4)
     got = jobs.upsert_hourly_batches(spark, raw, store, merge_per="year")
     assert_same_rows(expected_current(raw), rows_of(got))
 
 
 def test_merge_order_and_repeats_do_not_matter(spark, raw, scratch):
-    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch)
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=4)
     years = sorted(r[0] for r in raw.select("payload_year").distinct().collect())
     for y in reversed(years):
         batch = raw.where(F.col("payload_year") == y)
@@ -51,7 +51,7 @@ def test_merge_order_and_repeats_do_not_matter(spark, raw, scratch):
 def test_stream_equals_rebuild(spark, raw, scratch):
     landing = f"{scratch}/landing"
     raw.repartitionByRange(4, "payload_year", "payload_month", "payload_day").write.parquet(landing)
-    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=f"{scratch}/tables")
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=f"{scratch}/tables", buckets=4)
     got = jobs.stream_current_gifts(spark, landing, f"{scratch}/checkpoint", store, files_per_batch=1)
     assert_same_rows(expected_current(raw), rows_of(got))
 
@@ -69,3 +69,56 @@ def test_ingest_resumes_without_loss_or_doubles(spark, raw, scratch):
     # a third run with nothing new adds nothing
     again = jobs.ingest_payload_files(spark, landing, table, checkpoint)
     assert again.count() == raw.count()
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, raw, scratch):
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=8)
+    store.merge_raw(raw.where("payload_type = 'donations'"))
+    before = store.gifts.folders()
+    assert len(before) == 9
+    one = raw.where(F.col("lineitems_lineitem_id") == raw.agg(F.max("lineitems_lineitem_id")).first()[0])
+    old, new = store.merge_raw(one)
+    after = store.gifts.folders()
+    assert old.count() == new.count() == 1 and sum(before[b] != after[b] for b in before) == 1
+    store.merge_raw(raw.limit(0))
+    assert store.gifts.folders() == after
+    reader = store.current()
+    store.merge_raw(raw)
+    store.merge_raw(one)
+    assert reader.count() == raw.where("payload_type = 'donations'").select("lineitems_lineitem_id").distinct().count()
+    assert_same_rows(expected_current(raw), rows_of(store.current()))
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_report_stream_stopped_between_merge_and_report(spark, scratch, monkeypatch):
+    """A gift moves to another day in the batch whose report is never written, and leaves its old day empty."""
+    from test_golden import raw_payloads
+
+    first = raw_payloads(spark).where("lineitems_lineitem_id in (1, 9)").dropDuplicates(["lineitems_lineitem_id"])
+    moved = first.where("lineitems_lineitem_id = 9").withColumn("lineitems_paid_at", F.lit("2024-05-20T09:00:00-04:00")).withColumn("key", F.lit("later"))
+    lookups = [spark.createDataFrame([], s) for s in (S.CLIENT_CODES_SCHEMA, S.FINANCE_EXCLUSIONS_SCHEMA, S.SOURCE_CATEGORIES_SCHEMA)]
+    landing = f"{scratch}/landing"
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=f"{scratch}/tables", buckets=4)
+
+    def run():
+        return jobs.stream_daily_by_category(spark, landing, f"{scratch}/checkpoint", store, f"{scratch}/report", *lookups, [])
+
+    first.coalesce(1).write.parquet(landing)
+    assert {str(r.et_created_date) for r in run().collect()} == {"2024-03-09", "2024-03-11"}
+    moved.coalesce(1).write.mode("append").parquet(landing)
+    merge = GiftStore.merge_raw
+
+    def merge_and_stop(self, batch):
+        merge(self, batch)
+        raise Stopped
+
+    monkeypatch.setattr(GiftStore, "merge_raw", merge_and_stop)
+    with pytest.raises(Exception, match="Stopped"):
+        run()
+    monkeypatch.setattr(GiftStore, "merge_raw", merge)
+    gifts = current_gifts(stage_payloads(first.unionByName(moved)))
+    expected = jobs.daily_by_category(jobs.attribute_gifts(gifts, *lookups))
+    assert_same_rows(rows_of(expected), rows_of(run()))
