@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.llm.contamination import clean_documents
 from ledgerline.llm.mixing import mixed_documents
 from ledgerline.llm.near_duplicates import distinct_documents
-from ledgerline.llm.privacy import replace_personal_data
+from ledgerline.llm.privacy import replace_personal_data, session_key
 from ledgerline.llm.quality import good_documents
 from ledgerline.llm.tables import read_table, stored
 
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put stand-ins in the place of personal data."""
-    return replace_personal_data(docs)
+    return replace_personal_data(docs, session_key(spark))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,8 +39,7 @@ BAND = 4
 #: Parities kept of each document's elements, a multiple of 64.
 PARITIES = 1024
 
-_SIGNED = "doc_id long, words_key binary, bands array<long>"
-_BAGS = "doc_id long, bag array<long>, odd array<long>"
+_SIGNED = "doc_id long, words_key binary, bands array<long>, bag array<int>, odd array<long>"
 
 
 def shingle_counts(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,6 +111,23 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return mixed(keys + np.arange(keys.shape[1], dtype=np.uint64))
 
 
+def bags_of(rows: np.ndarray, shingles: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's shingles as a set: elements, where each document's begin and end, and parities.
+
+    The second occurrence of a shingle is an element of its own.  Elements are
+    32-bit hashes, enough to tell those of two documents apart.  The parities
+    have a bit for each share of all possible elements, set if the document has
+    an odd number of them.
+    """
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    elements = mixed(np.repeat(shingles, counts) + (turn.astype(np.uint64) << np.uint64(44))).astype(np.uint32)
+    odd = np.zeros(n * PARITIES // 64, np.uint64)
+    place = (elements % PARITIES).astype(np.int64)
+    np.bitwise_xor.at(odd, (np.repeat(rows, counts) * PARITIES + place) // 64, np.uint64(1) << (place % 64).astype(np.uint64))
+    ends = np.append(0, np.cumsum(np.bincount(rows, counts, minlength=n)))
+    return elements.view(np.int32), ends.astype(np.int32), odd.view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts_of(batches):
         rows, words = hashed_words(part.column("text"))
@@ -121,38 +137,22 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, key in enumerate(keys):
             np.add.at(key, rows, mixed(words + mixed(place.astype(np.uint64) * np.uint64(2) + np.uint64(i + 1))))
         names = np.stack(keys, 1).view(np.uint8).reshape(part.num_rows, 16)
-        signature = bag_signatures(*shingle_counts(part.column("text")), part.num_rows)
-        bands = _band_keys(signature).view(np.int64)
+        counted = shingle_counts(part.column("text"))
+        bands = _band_keys(bag_signatures(*counted, part.num_rows)).view(np.int64)
+        elements, ends, odd = bags_of(*counted, part.num_rows)
+        each = np.arange(part.num_rows + 1, dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("doc_id"),
                 pa.array([x.tobytes() if k else None for x, k in zip(names, n, strict=True)], pa.binary()),
-                pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * bands.shape[1], bands.ravel()),
+                pa.ListArray.from_arrays(each * bands.shape[1], bands.ravel()),
+                pa.ListArray.from_arrays(ends, elements),
+                pa.ListArray.from_arrays(each * (PARITIES // 64), odd),
             ],
-            ["doc_id", "words_key", "bands"],
+            ["doc_id", "words_key", "bands", "bag", "odd"],
         )
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's shingles as a set: the second occurrence of a shingle is an element of its own.
-
-    ``odd`` has a bit for each share of all possible elements, set if the
-    document has an odd number of them.
-    """
-    for part in parts_of(batches):
-        rows, shingles, counts = shingle_counts(part.column("text"))
-        turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        elements = mixed(np.repeat(shingles, counts) + (turn.astype(np.uint64) << np.uint64(44)))
-        odd = np.zeros(part.num_rows * PARITIES // 64, np.uint64)
-        place = (elements % np.uint64(PARITIES)).astype(np.int64)
-        owner = np.repeat(rows, counts)
-        np.bitwise_xor.at(odd, (owner * PARITIES + place) // 64, np.uint64(1) << (place % 64).astype(np.uint64))
-        n = np.bincount(rows, counts, minlength=part.num_rows).astype(np.int32)
-        bags = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), elements.view(np.int64))
-        parities = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * (PARITIES // 64), odd.view(np.int64))
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), bags, parities], ["doc_id", "bag", "odd"])
-
-
 def _similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
     """The pairs (a, b) whose multisets are similar enough."""
     with_a = pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("_bag_a")), "a")
@@ -221,7 +221,7 @@ def _groups(docs: DataFrame, at_least: float) -> DataFrame:
     led = buckets.select("doc_id", "leader").unionByName(buckets.drop("leader").join(central, "key").select("doc_id", "leader"))
     first = stored(led.where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct(), "pairs")
     members = buckets.select("doc_id").distinct()
-    bags = stored(texts.join(members, "doc_id", "left_semi").mapInArrow(_bags, _BAGS), "bags")
+    bags = stored(signed.select("doc_id", "bag", "odd").join(members, "doc_id", "left_semi"), "bags")
     links = stored(_similar(first, bags, at_least), "links")
     groups = linked_components(links, "a", "b")
 

@@ -15,6 +15,8 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +27,20 @@ TITLES_M = "Mr|Monsieur|Herrn?|Señor|Sr"
 TITLES = f"{TITLES_F}|{TITLES_M}|Dr|Doctor|Doktor|Professor|Prof"
 #: In capitals, short titles need their full stop: MS and DR alone mean other things.
 CAPITAL_TITLES = r"MRS\.?|MISS|MADAME|MME\.?|FRAU|SEÑORA|SRA\.?|MONSIEUR|HERRN?|SEÑOR|DOCTOR|DOKTOR|PROFESSOR|PROF\.?|(?:MS|MR|SR|DR)\."
-TITLE_RUN = rf"(?:(?:{TITLES})\.? )+"
-CAPITAL_RUN = rf"(?:(?:{CAPITAL_TITLES}) )+"
+# Repeated groups are possessive: they never give back what they took, so no text, however long, makes them nest.
+TITLE_RUN = rf"(?:(?:{TITLES})\.? )++"
+CAPITAL_RUN = rf"(?:(?:{CAPITAL_TITLES}) )++"
 #: A word of a name, without the ending of a genitive.
-NAME_WORD = r"\p{Lu}['’]?\p{L}+(?:-\p{L}{2,}|['’]\p{Lu}\p{L}+)*"
-CAPITAL_WORD = r"\p{Lu}['’]?\p{Lu}+(?:['’-]\p{Lu}{2,})*(?!\p{Ll})"
-INITIALS = r"(?:\p{Lu}\. ?)*"
+NAME_WORD = r"\p{Lu}['’]?\p{L}++(?:-\p{L}{2,}+|['’]\p{Lu}\p{L}++)*+"
+CAPITAL_WORD = r"\p{Lu}['’]?\p{Lu}++(?:['’-]\p{Lu}{2,}+)*+(?!\p{Ll})"
+INITIALS = r"(?:\p{Lu}\. ?)*+"
 MENTION = rf"(?<![\p{{L}}\p{{N}}]){NAME_WORD}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 #: Patterns by kind; where two could begin at one place, the earlier one counts.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "token": r"(?<=(?i:token|secret|password|passwd|api[_-]?key)[\"' ]{0,2}[=:][\"' ]{0,2})[A-Za-z0-9_/+-]{12,}|\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    "email": r"(?<![\p{L}\p{N}_%+-])[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]{0,250}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "token": r"(?<=[\"' =:])(?=[A-Za-z0-9_/+-]{12})(?<=(?i:token|secret|password|passwd|api[_-]?key)[\"' ]{0,2}[=:][\"' ]{0,2})[A-Za-z0-9_/+-]++|\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -45,7 +48,9 @@ PATTERNS = {
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "name": rf"\b{TITLE_RUN}{INITIALS}{NAME_WORD}(?: {INITIALS}{NAME_WORD})?|\b{CAPITAL_RUN}{INITIALS}{CAPITAL_WORD}(?: {INITIALS}{CAPITAL_WORD})?",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_NUMBERS = "|".join(f"(?:{PATTERNS[k]})" for k in ("ip", "phone", "ssn", "card"))
+#: All patterns in one; a look at the next character spares most places the long ones.
+ANY = rf"(?:{PATTERNS['email']})|(?:{PATTERNS['token']})|(?=[\d+(])(?:{_NUMBERS})|(?=[A-Z])(?:{PATTERNS['iban']}|{PATTERNS['name']})"
 
 #: Consonants and vowels that made-up names of a script are built from.
 SYLLABLES = {"latin": ("bdfglmnprstv", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδκλμνπρστ", "αεηιο")}
@@ -83,7 +88,11 @@ def entity_parts(kind: Column, value: Column) -> Column:
 
 
 def stand_in(sort: Column, canon: Column, attempt: Column, key: str) -> Column:
-    """A replacement for ``canon`` of the same shape, drawn from a keyed hash."""
+    """A replacement for ``canon`` of the same shape, drawn from a keyed hash.
+
+    Short names and addresses have few stand-ins of their length, so later
+    attempts make longer ones.
+    """
     seed = F.concat_ws("\x1f", F.lit(key), sort, canon, attempt.cast("string"))
 
     def draw(i: Column) -> Column:
@@ -106,13 +115,14 @@ def stand_in(sort: Column, canon: Column, attempt: Column, key: str) -> Column:
 
     def name(script: str) -> Column:
         consonants, vowels = SYLLABLES[script]
-        letters = F.transform(F.sequence(F.lit(1), F.greatest(F.length(canon), F.lit(4))), lambda i: F.when(i % 2 == 1, pick(consonants, i)).otherwise(pick(vowels, i)))
+        letters = F.transform(F.sequence(F.lit(1), F.greatest(F.length(canon), F.lit(4)) + attempt), lambda i: F.when(i % 2 == 1, pick(consonants, i)).otherwise(pick(vowels, i)))
         ending = F.when(sort == "given name, f", consonants[5] + vowels[0]).when(sort == "given name, m", vowels[-1] + consonants[6]).otherwise("")
         return F.concat(F.array_join(letters, ""), ending)
 
     kept = F.when(sort == "email", F.regexp_extract(canon, r"(\.[^.@]*)$", 1)).otherwise("")
     shaped = F.substring(canon, F.lit(1), F.length(canon) - F.length(kept))
-    same_shape = F.concat(F.array_join(F.transform(F.split(shaped, ""), character), ""), kept)
+    longer = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(attempt / 4).cast("int")), lambda i: F.when(i > 0, pick("0123456789", -i)).otherwise("")), "")
+    same_shape = F.concat(F.array_join(F.transform(F.split(shaped, ""), character), ""), F.when(sort == "email", longer).otherwise(""), kept)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (draw(i) % 254 + 1).cast("string")), ".")
     names = F.when(canon.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(canon.rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin"))
     return F.when(sort == "ip", octets).when(sort.contains("name"), names).otherwise(same_shape)
@@ -170,11 +180,17 @@ def distinct_stand_ins(parts: DataFrame, key: str) -> DataFrame:
         open_ = judged.select("sort", "canon", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
-def replace_personal_data(docs: DataFrame, key: str = "ledgerline") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The key that the session names in ``spark.ledgerline.privacy.key``, or else one drawn for this call alone."""
+    return spark.conf.get("spark.ledgerline.privacy.key", None) or secrets.token_hex(32)
+
+
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all rows and columns stay.
 
     ``docs`` has doc_id and text.  ``key`` decides the stand-ins: keep it
-    secret, and use one key where they should agree.  NULL and empty texts stay
+    secret, for who knows it can test guesses, and use one key where stand-ins
+    should agree.  NULL and empty texts stay
     as they are.  Rows that share an id are treated alike, and so are rows
     without an id that share their text.
     """
@@ -205,4 +221,4 @@ def replace_personal_data(docs: DataFrame, key: str = "ledgerline") -> DataFrame
 
 def replaced_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by stand-ins."""
-    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), session_key(spark))

@@ -1,6 +1,7 @@
 """Text operators against brute force, round trips and held-out rows, on small made-up texts."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -121,7 +122,7 @@ def test_chat_reads_back(spark):
 def test_personal_data_has_consistent_stand_ins(spark):
     # all persons, numbers and addresses are made up
     rows = [(1, "Mail anna@mail.example.com, +1 (017) 555-7713"), (2, "ANNA@mail.example.com at 10.2.3.4"), (3, None), (4, "Mrs. Ada Roe, later Mrs. Roe")]
-    got = {r.doc_id: r.text for r in privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r.text for r in privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test key").collect()}
     assert got[3] is None and "555-7713" not in got[1] and "10.2.3.4" not in got[2]
     assert got[1].split()[1].strip(",") == got[2].split()[0]
     assert "Roe" not in got[4] and got[4].split()[2].strip(",") == got[4].split()[-1]
@@ -130,7 +131,7 @@ def test_personal_data_has_consistent_stand_ins(spark):
 def test_personal_data_in_capitals(spark):
     # the secret and the address are made up
     text = 'TOKEN = "0A1B2C3D4E5F6071", API_KEY=QWERTZUIOPAS OF ANNA@MAIL.EXAMPLE.COM'
-    shown = privacy.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    shown = privacy.replace_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "test key").first().text
     assert not any(x in shown for x in ("0A1B2C3D4E5F6071", "QWERTZUIOPAS", "ANNA@"))
     assert shown.startswith('TOKEN = "') and "API_KEY=" in shown
 
@@ -138,16 +139,27 @@ def test_personal_data_in_capitals(spark):
 def test_personal_data_without_an_id(spark):
     # the addresses are made up
     rows = [(None, "Mail anna@mail.example.com"), (None, "Mail otto@mail.example.com"), (None, None)]
-    shown = [r.text for r in privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    shown = [r.text for r in privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test key").collect()]
     assert len(shown) == 3 and None in shown
     assert not any("anna@" in (t or "") or "otto@" in (t or "") for t in shown)
 
 
+def test_personal_data_in_any_text(spark):
+    """Long runs of initials, letters, dots and hyphens, and more short names than short stand-ins; all made up."""
+    long = ["Mr. " + "A. " * 20_000 + "Roe", "a." * 20_000 + "b@mail.example.com", "x" * 400_000, "Mrs. " + "Ab-" * 20_000 + "Cd", "MRS. " + "AB-" * 20_000 + "CD", "a@" + "b." * 20_000 + "c", "1-" * 50_000, '"' * 50_000]
+    names = ["".join(p) for p in itertools.product("BDFGK", "aeiou", "bdfgk", "aeiou")] + ["".join(p) for p in itertools.product("BCDFGHJKLMNPQRSTVWXZ", "aeiouy", "bcdfghjklmnpqrstvwxz")]
+    rows = list(enumerate(long + [f"Mr. {name}" for name in names]))
+    shown = {r.doc_id: r.text for r in privacy.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "test key").collect()}
+    assert shown[2] == long[2] and "b@mail.example.com" not in shown[1]
+    drawn = [shown[i] for i, _ in rows[len(long) :]]
+    assert len(set(drawn)) == len(names) and not set(drawn) & {f"Mr. {name}" for name in names}
+
+
 def test_names_are_replaced_wherever_a_document_repeats_them(spark):
     # all persons are made up
     texts = ["Mrs. Ada Roe called. Roe left Ada's number; ROE, not Roebuck.", "Prof. Dr. Ada B. Roe's talk", "Roe is a deer.", "DR. ADA ROE on MS Word"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.text for r in privacy.replace_personal_data(df).collect()}
+    got = {r.doc_id: r.text for r in privacy.replace_personal_data(df, "test key").collect()}
     given, family = got[0].split(" called")[0].split()[1:]
     assert "Ada" != given and "Roe" != family
     assert got[0] == f"Mrs. {given} {family} called. {family} left {given}'s number; {family.upper()}, not Roebuck."
