@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import read_table
+from ledgerline.llm.tables import read_table, stored
 from ledgerline.llm.words import hashed_words, parts_of
 
 WINDOW = 13
 #: Benchmark text is searched in blocks of about this many bytes, the most a task holds at once.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 4_000_000
 #: Bytes of documents in one shard.
 SHARD_BYTES = 48_000_000
 
@@ -230,20 +230,23 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     runs of such words: first word from 0, number of words).  NULL and empty
     texts have no words and match nothing; items that share an id count once.
 
-    A benchmark larger than ``BLOCK_BYTES`` is searched in blocks, each over
-    all documents, and the blocks' spans are merged; repeated rows of one id
-    then become one row.
+    A benchmark larger than ``BLOCK_BYTES`` is searched in blocks, one after
+    the other over all documents, and the blocks' spans are merged row by row.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keyed = texts if blocks == 1 else texts.select("doc_id", "text", text_key().alias("_key"))
+    searched = texts if blocks == 1 else keyed.select(F.col("_key").alias("doc_id"), "text")
     found = []
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         phrases = Phrases([(r.item_id, r.text) for r in some], window)
-        found.append(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(_search(phrases), _FOUND))
-    if blocks == 1:
-        return found[0]
+        hits = searched.mapInArrow(_search(phrases), _FOUND)
+        if blocks == 1:
+            return hits
+        found.append(stored(hits, "hits"))  # so that no two blocks are in memory together
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
@@ -256,7 +259,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     starts = F.filter("_at", lambda x: ~F.array_contains("_at", x - 1))
     stops = F.filter("_at", lambda x: ~F.array_contains("_at", x + 1))
     spans = F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), (b - a + 1).alias("length")))
-    return merged.select("doc_id", "n_words", F.size("_at").cast("long").alias("n_hit"), "items", spans.alias("spans"))
+    merged = merged.select(F.col("doc_id").alias("_key"), "n_words", F.size("_at").cast("long").alias("n_hit"), "items", spans.alias("spans"))
+    return keyed.select("doc_id", "_key").join(merged, "_key").drop("_key")
+
+
+def text_key() -> Column:
+    """A number that tells rows with different ids or texts apart, also those without an id."""
+    return F.xxhash64("doc_id", "text")
 
 
 def is_contaminated() -> Column:
@@ -265,9 +274,13 @@ def is_contaminated() -> Column:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that are not contaminated, with all their columns."""
-    bad = benchmark_hits(docs, benchmark).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    """The documents of ``docs`` that are not contaminated, with all their columns.
+
+    Every row is judged by its own text, whether or not others share its id or it has none.
+    """
+    rows = docs.select(text_key().alias("doc_id"), "text")
+    bad = benchmark_hits(rows, benchmark).where(is_contaminated()).select(F.col("doc_id").alias("_bad")).distinct()
+    return docs.join(bad, text_key() == bad["_bad"], "left_anti")
 
 
 def contaminated_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,6 +146,10 @@ def copies_for_targets(sizes: DataFrame, targets: DataFrame, seed: int = 17) ->
     return out.select("doc_id", "source", "size", F.col("whole").alias("copies"))
 
 
+def _words() -> F.Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:
     """Sizes, targets and copies of every document of ``docs``.
 
@@ -155,8 +159,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     source, size, source_size, target, copies and taken (words the mix takes
     of this document, copies counted).
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    return _mix(docs.select("doc_id", "source", _words()), weights, seed)
+
+
+def _mix(sizes: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
+    """The mix of documents of known size (doc_id, source, size)."""
+    sizes = stored(sizes, "sizes")
     targets = stored(source_targets(sizes, weights), "targets")
     mixed = copies_for_targets(sizes, targets, seed)
     goal = targets.withColumnRenamed("source", "_source")
@@ -168,20 +176,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:
     """The documents the mix takes, each once, with ``copies`` telling how often to read it.
 
-    All columns of ``docs`` stay.  Rows that share a doc_id and a source are
-    taken together, as one document of their joint size.
+    Adds size, source_size, target, copies and taken; of ``docs`` all other
+    columns stay.  Rows that share a doc_id and a source are one document of
+    their joint size and taken together, and so are rows without an id that
+    share their text.
     """
-    mix = (
-        mix_sources(docs, weights, seed)
-        .groupBy("doc_id", "source")
-        .agg(*[F.max(c).alias(f"_{c}") for c in ("size", "source_size", "target", "copies", "taken")])
-        .withColumnsRenamed({"doc_id": "_doc_id", "source": "_source"})
-    )
-    same = docs["doc_id"].eqNullSafe(mix["_doc_id"]) & docs["source"].eqNullSafe(mix["_source"])
-    fresh = {"size": "_size", "source_size": "_source_size", "target": "_target", "copies": "_copies", "taken": "_taken"}
-    return docs.join(mix, same).where("_copies > 0").select(
-        *[F.col(c) for c in docs.columns if c not in fresh], *[F.col(old).alias(new) for new, old in fresh.items()]
-    )
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("_key")
+    fresh = ["size", "source_size", "target", "copies", "taken"]
+    rows = docs.select(key, F.col("source").alias("_source"), F.struct(*[c for c in docs.columns if c not in fresh]).alias("_row"))
+    joint = docs.select(key, "source", _words()).groupBy(F.col("_key").alias("doc_id"), "source").agg(F.sum("size").alias("size"))
+    mix = _mix(joint, weights, seed).where("copies > 0")
+    same = (F.col("_key") == F.col("doc_id")) & F.col("_source").eqNullSafe(F.col("source"))
+    return rows.join(mix, same).select("_row.*", *fresh)
 
 
 def mixed_sources_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,16 +177,16 @@ def _pair(x: str, y: str) -> list:
 
 
 def _one_row_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_id``, one row for each: its doc_id, or else a number of 2^62 or more made from its text.
+    """Documents as (_id, text, _row), one row for each ``_id``: the doc_id, or else a number of 2^62 or more made from the text.
 
-    Of rows that share an id, one with the smallest text counts.
+    ``_row`` holds all columns.  Of rows that share an id, one with the smallest text counts.
     """
     made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), made))
+    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), made).alias("_id"), "text", F.struct("*").alias("_row"))
     repeated = stored(named.groupBy("_id").agg(F.count("*").alias("n")).where("n > 1").select("_id"), "repeated")
-    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("text").isNull(), "text")).alias("_row")
-    again = named.join(repeated, "_id", "left_semi").groupBy("_id").agg(first).select("_row.*", "_id")
-    return named.join(repeated, "_id", "left_anti").select(*docs.columns, "_id").unionByName(again)
+    first = F.min_by(F.struct("text", "_row"), F.struct(F.col("text").isNull(), "text")).alias("_first")
+    again = named.join(repeated, "_id", "left_semi").groupBy("_id").agg(first).select("_id", "_first.*")
+    return named.join(repeated, "_id", "left_anti").unionByName(again)
 
 
 def near_duplicate_groups(docs: DataFrame, at_least: float = SIMILAR) -> DataFrame:
@@ -263,7 +263,7 @@ def distinct_documents(docs: DataFrame, at_least: float = SIMILAR) -> DataFrame:
     """One row of each near-duplicate group, with all its columns."""
     one = _one_row_each(docs)
     dropped = _groups(one, at_least).where(~F.col("kept")).select(F.col("doc_id").alias("_id"))
-    return one.join(dropped, "_id", "left_anti").select(*docs.columns)
+    return one.join(dropped, "_id", "left_anti").select("_row.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,7 +194,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as they are.  Rows that share an id are treated alike, and so are rows
     without an id that share their text.
     """
-    docs_by_key = docs.withColumn("_key", F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))))
+    key_of_row = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("_key")
+    docs_by_key = docs.select(key_of_row, "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
     found = docs_by_key.select("_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("value"))
     found = stored(found.distinct(), "entities")
     kinds = found.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
@@ -216,7 +217,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     between = F.when(F.size("_names") > 0, F.transform(between, lambda a: without_mentions(a, F.col("_names")))).otherwise(between)
     rebuilt = F.array_join(F.zip_with(between, values, lambda a, v: F.concat(a, F.coalesce(F.col("_shown")[v], F.lit("")))), "")
     text = F.when(F.col("_shown").isNotNull() & (F.size(values) > 0), rebuilt).otherwise(F.col("text"))
-    return docs_by_key.join(maps, "_key", "left").withColumn("text", text).select(*docs.columns)
+    shown = [text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]
+    return docs_by_key.join(maps, "_key", "left").select(*shown)
 
 
 def replaced_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
