@@ -4,19 +4,22 @@ Every source should supply a given share of all words.  A document is taken a
 whole number of times, so the wanted fractional number of copies is rounded
 up or down at random.  Rounding each document by itself would let a source's
 total drift; here documents are rounded in pairs instead.  A pair exchanges
-words until one of the two holds a whole number of copies, which keeps the
-pair's total exactly and every document's expected number of copies.
+words, in a direction drawn at random, until one of the two holds a whole number
+of copies, which keeps the pair's total exactly and every document's expected
+number of copies.  Long documents are settled first, so that short ones are left
+to make up the difference.
 
 The pairing runs as a reduction tree.  Documents are dealt by a hash of their
 id into small groups, whatever their source, so a source with most of the
 documents is spread like any other.  A group settles all its documents but at
 most one for each source; the open ones go up the tree until one document a
-source is left, and a last draw settles it.  A source's words therefore miss
-its target by less than one copy of one document.
+source is left, which takes the nearer whole number.  A source's words therefore
+miss its target by at most half of one document, usually a short one.
 """
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Sequence
 
@@ -72,21 +75,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
 def _exchange(open_rows: list[list], draw: random.Random) -> None:
     """Settle documents pairwise; of ``open_rows`` at most one stays fractional.
 
-    They come longest first, so that the one left over tends to be short.
+    They come longest first.  The longer one of a pair becomes whole, and the
+    shorter one makes up the difference in copies, so the one left over at the
+    end is short.  Only where that would take it below none or above
+    ``MOST_COPIES`` is the shorter one settled there instead.
     """
     held = None
     for row in open_rows:
         if held is None:
             held = row
             continue
-        a, b, p, q = held[2], row[2], held[4], row[4]
-        up, down = min((1 - p) * a, q * b), min(p * a, (1 - q) * b)
+        a, b, p, copies = held[2], row[2], held[4], row[3] + row[4]
+        up, down = min((1 - p) * a, copies * b), min(p * a, (MOST_COPIES - copies) * b)
         moved = up if draw.random() * (up + down) < down else -down
-        held[4], row[4] = p + moved / a, q - moved / b
-        for each in (held, row):
-            if each[4] < 1e-9 or each[4] > 1 - 1e-9:
-                each[3] += round(each[4])
-                each[4] = 0.0
+        for each, now in ((held, held[3] + p + moved / a), (row, copies - moved / b)):
+            near = round(now)
+            each[3], each[4] = (near, 0.0) if abs(now - near) < 1e-9 else (math.floor(now), now - math.floor(now))
         held = held if held[4] else row if row[4] else None
 
 
@@ -102,7 +106,7 @@ def _settle(seed: int, last: bool):
             draw = random.Random(f"{seed}/{source}/{members[0][0]}/{len(members)}")
             _exchange(members, draw)
             for row in members if last else ():
-                row[3] += int(draw.random() < row[4])
+                row[3] += round(row[4])
                 row[4] = 0.0
         return pd.DataFrame(rows, columns=pdf.columns)
 
