@@ -39,7 +39,11 @@ BAND = 4
 #: Parities kept of each document's elements, a multiple of 64.
 PARITIES = 1024
 
-_SIGNED = "doc_id long, words_key binary, bands array<long>, bag array<int>, odd array<long>"
+#: Marks that tell which documents share a band: 8 MB, however many there are.
+MARKS = 2**26
+
+_SIGNED = "doc_id long, words_key binary, bands array<long>"
+_BAGS = "doc_id long, bag array<int>, odd array<long>"
 
 
 def shingle_counts(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,22 +141,38 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, key in enumerate(keys):
             np.add.at(key, rows, mixed(words + mixed(place.astype(np.uint64) * np.uint64(2) + np.uint64(i + 1))))
         names = np.stack(keys, 1).view(np.uint8).reshape(part.num_rows, 16)
-        counted = shingle_counts(part.column("text"))
-        bands = _band_keys(bag_signatures(*counted, part.num_rows)).view(np.int64)
-        elements, ends, odd = bags_of(*counted, part.num_rows)
-        each = np.arange(part.num_rows + 1, dtype=np.int32)
+        bands = _band_keys(bag_signatures(*shingle_counts(part.column("text")), part.num_rows)).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("doc_id"),
                 pa.array([x.tobytes() if k else None for x, k in zip(names, n, strict=True)], pa.binary()),
-                pa.ListArray.from_arrays(each * bands.shape[1], bands.ravel()),
-                pa.ListArray.from_arrays(ends, elements),
-                pa.ListArray.from_arrays(each * (PARITIES // 64), odd),
+                pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * bands.shape[1], bands.ravel()),
             ],
-            ["doc_id", "words_key", "bands", "bag", "odd"],
+            ["doc_id", "words_key", "bands"],
         )
 
 
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts_of(batches):
+        elements, ends, odd = bags_of(*shingle_counts(part.column("text")), part.num_rows)
+        parities = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * (PARITIES // 64), odd)
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, elements), parities], ["doc_id", "bag", "odd"])
+
+
+def marked(docs: DataFrame, ids: DataFrame, marks: int = MARKS) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and a few others, without moving any text.
+
+    Every id sets one of a fixed number of marks, and the marks go to all
+    tasks.  The more ids there are for each mark, the more other rows stay.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(marks))
+    place = F.bitmap_bit_position(mark)
+    sets = ids.groupBy(F.bitmap_bucket_number(mark).alias("_set")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    with_marks = docs.join(F.broadcast(sets), F.bitmap_bucket_number(mark) == F.col("_set"))
+    return with_marks.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _similar(pairs: DataFrame, bags: DataFrame, at_least: float) -> DataFrame:
     """The pairs (a, b) whose multisets are similar enough."""
     with_a = pairs.join(bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("_bag_a")), "a")
@@ -220,8 +240,7 @@ def _groups(docs: DataFrame, at_least: float) -> DataFrame:
     central = buckets.join(mates, "doc_id").groupBy("key").agg(F.max(F.struct("mates", "doc_id"))["doc_id"].alias("leader"))
     led = buckets.select("doc_id", "leader").unionByName(buckets.drop("leader").join(central, "key").select("doc_id", "leader"))
     first = stored(led.where("doc_id != leader").select(*_pair("doc_id", "leader")).distinct(), "pairs")
-    members = buckets.select("doc_id").distinct()
-    bags = stored(signed.select("doc_id", "bag", "odd").join(members, "doc_id", "left_semi"), "bags")
+    bags = stored(marked(texts, buckets.select("doc_id")).mapInArrow(_bags, _BAGS), "bags")
     links = stored(_similar(first, bags, at_least), "links")
     groups = linked_components(links, "a", "b")
 

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -207,3 +208,34 @@ def test_network_slopes_match_differences():
         up = network.slopes(table, lengths, answer)[0]
         network.p[name] = kept
         assert abs((up - network.slopes(table, lengths, answer)[0]) / 1e-2 - slopes[name][0, 0]) < 1e-3
+
+
+def test_marks_keep_all_listed_rows_and_few_others(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id as doc_id", "'x' as text")
+    ids = docs.where("doc_id % 7 = 0")
+    kept = {r.doc_id for r in near_duplicates.marked(docs, ids).collect()}
+    assert kept >= {i for i in range(-3000, 3000) if i % 7 == 0} and len(kept) < 870
+    assert near_duplicates.marked(docs, ids, 1).count() == 6000
+
+
+def test_near_duplicates_match_brute_force(spark):
+    """Copies with more and more changed words: all pairs at 0.8 or more are linked, none below."""
+    texts = []
+    for i in range(12):
+        words = prose(500 + i, 120).split()
+        for k in range(12):
+            draw = random.Random(100 * i + k)
+            texts.append(" ".join("changed" if draw.random() < k / 250 else w for w in words))
+    bags = []
+    for t in texts:
+        words = t.split()
+        bags.append(Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)))
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = rows_by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    same = sum(got[i].group_id == group[i] for i in range(len(texts)))
+    assert len(set(group)) > 12 and same >= 0.97 * len(texts)
+    assert all(group[got[i].group_id] == group[i] for i in range(len(texts)))
