@@ -7,12 +7,13 @@ to tags, smoothed with a Gaussian over neighbouring lines, separates content
 from furniture: two clusters of smoothed ratios give the threshold, and the
 region of lines above it is the article.
 
-What a page itself declares is evidence: elements such as ``nav`` or
-``footer``, and classes or roles that name adverts, notices or comments, never
-count as content.  Lines in an ``article`` or ``main`` count as having more
+What a page itself declares is evidence.  Elements such as ``nav`` or
+``footer`` are set aside.  So are forms, and elements whose class or id names
+adverts, notices or comments, unless they hold nearly all prose of the page:
+then they merely wrap the article.  Lines in an ``article`` or ``main`` count as having more
 text, and where the ratios find most of such a region to be content, or most of
-the page's content in it, its short lines belong to the article, too.  Regions without much text, such as teasers, do not
-hide an article that stands elsewhere.
+the page's content in it, its short lines belong to the article, too.  Regions
+without much text, such as teasers, do not hide an article that stands elsewhere.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,18 +36,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that never hold the article.
-FURNITURE = frozenset(
-    "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split()
-)
-ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-#: Words in a class or id that name something beside the article.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|respond|share|sharing|sidebar|"
-    r"signup|skip|social|sponsor(?:ed)?|subscribe|subscription|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Elements whose text is never shown as text.
+UNSHOWN = frozenset("button canvas datalist head iframe noscript object script select style svg template textarea title".split())
+#: Elements and roles beside the article.
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
+ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+#: First or last words of a class or id that name something beside the article, unless it says that it only has such a thing.
+_BESIDE = (
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|"
+    "newsletter|notice|pagination|popup|promo|related|replies|reply|respond|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|"
+    "subscription|toolbar|widget"
 )
+NAMES = re.compile(rf"(?:^|\s)(?!(?:has|with|no|without|is)[_-])(?:(?:{_BESIDE})(?:[_-]\S*)?|\S*[_-](?:{_BESIDE}))(?=\s|$)", re.IGNORECASE)
 CONTENT = frozenset(("article", "main"))
 #: End tags that browsers imply: an opening tag closes an open element of these kinds.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -53,24 +55,41 @@ WHITE = re.compile(r"\s+")
 SPREAD = 1.0
 #: How many times its text a line in a declared region counts for.
 DECLARED = 2.0
+#: Characters for each tag from which a line is prose, and how many times the other prose a wrapper of the article holds.
+PROSE, WRAPS = 30, 5
+#: Marked elements inside each other that are told apart; browsers do not nest elements deeper either.
+DEEPEST = 512
+#: How many times denser than the rest content must be; otherwise all lines are content.
+APART = 3.0
+
+
+class Line(NamedTuple):
+    """Text of a line, the tags met in it, its declared region and the innermost marked element around it (0: none)."""
+
+    text: str
+    tags: int
+    region: int
+    mark: int
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags, declared region) for each line of a page."""
+    """Collects the lines of a page, and for each marked element the marked one around it, whether it may wrap the article, and its depth."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
-        self.lines: list[tuple[str, int, int]] = []
-        self.parts: list[str] = []
+        self.open: list[tuple[str, bool, int, int]] = []
+        self.lines: list[Line] = []
+        self.parts: dict[int, list[str]] = {}
+        self.marks: list[tuple[int, bool, int]] = [(0, True, 0)]
         self.tags = self.regions = 0
 
     def _end_line(self) -> None:
-        text = WHITE.sub(" ", "".join(self.parts)).strip()
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
-            self.tags = 0
-        self.parts = []
+        for mark, parts in self.parts.items():
+            text = WHITE.sub(" ", "".join(parts)).strip()
+            if text:
+                self.lines.append(Line(text, max(self.tags, 1), self.open[-1][2] if self.open else 0, mark))
+                self.tags = 0
+        self.parts = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -80,15 +99,18 @@ class PageLines(HTMLParser):
             return
         if tag in CLOSES and self.open and self.open[-1][0] in CLOSES[tag]:
             self.open.pop()
-        _, hidden, region = self.open[-1] if self.open else ("", False, 0)
-        if tag in CONTENT and not region and not hidden:
+        _, unshown, region, mark = self.open[-1] if self.open else ("", False, 0, 0)
+        own = dict(attrs)
+        unshown = unshown or tag in UNSHOWN or "hidden" in own or own.get("aria-hidden") == "true"
+        if tag in CONTENT and not region and not unshown:
             self.regions += 1
             region = self.regions
-        own = dict(attrs)
-        named = f"{own.get('class') or ''} {own.get('id') or ''}"
-        beside = tag in FURNITURE or own.get("role") in ROLES or "hidden" in own or own.get("aria-hidden") == "true"
-        beside = beside or (tag not in ("html", "body", *CONTENT) and NAMES.search(named) is not None)
-        self.open.append((tag, hidden or beside, region))
+        furniture = tag in FURNITURE or own.get("role") in ROLES
+        named = tag not in ("html", "body", *CONTENT) and any(NAMES.search(own.get(name) or "") for name in ("class", "id"))
+        if (furniture or named or tag == "form") and self.marks[mark][2] < DEEPEST:
+            self.marks.append((mark, not furniture, self.marks[mark][2] + 1))
+            mark = len(self.marks) - 1
+        self.open.append((tag, unshown, region, mark))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -103,12 +125,28 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
-            self.parts.append(data)
+            self.parts.setdefault(self.open[-1][3] if self.open else 0, []).append(data)
 
-    def finish(self) -> list[tuple[str, int, int]]:
+    def finish(self) -> list[Line]:
+        """The lines that are not set aside."""
         self.close()
         self._end_line()
-        return self.lines
+        own = [0] * len(self.marks)
+        for line in self.lines:
+            own[line.mark] += len(line.text) * (len(line.text) >= PROSE * line.tags)
+        shown = {0}
+        while True:
+            # the outermost element set aside around each mark, 0 for shown ones and None inside furniture
+            tops: list[int | None] = [0]
+            prose = [own[0]] + [0] * (len(own) - 1)
+            for mark, (outer, may_wrap, _) in enumerate(self.marks[1:], 1):
+                tops.append(0 if mark in shown else None if not may_wrap else mark if tops[outer] == 0 else tops[outer])
+                if tops[mark] is not None:
+                    prose[tops[mark]] += own[mark]
+            most = max(range(len(prose)), key=lambda m: prose[m] * (m > 0))
+            if prose[most] <= WRAPS * prose[0] or most == 0:
+                return [line for line in self.lines if line.mark in shown]
+            shown.add(most)
 
 
 def smoothed(values: np.ndarray, spread: float = SPREAD) -> np.ndarray:
@@ -120,15 +158,15 @@ def smoothed(values: np.ndarray, spread: float = SPREAD) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The middle between two clusters of ``values``, or their least if all are alike."""
+    """The middle between two clusters of ``values`` (logarithms), or their least if the clusters are not far apart."""
     low, high = float(values.min()), float(values.max())
     while high - low > 1e-9:
         upper = values >= (low + high) / 2
         moved = float(values[~upper].mean()), float(values[upper].mean())
         if moved == (low, high):
-            return (low + high) / 2
+            break
         low, high = moved
-    return low
+    return (low + high) / 2 if high - low > np.log(APART) else float(values.min())
 
 
 def main_text(html: str | None) -> str:
@@ -138,14 +176,13 @@ def main_text(html: str | None) -> str:
     lines = page.finish()
     if not lines:
         return ""
-    sizes, regions = np.array([len(text) for text, _, _ in lines]), np.array([region for _, _, region in lines])
-    tags = np.array([max(tags, 1) for _, tags, _ in lines])
+    sizes, tags, regions = np.array([(len(line.text), line.tags, line.region) for line in lines]).T
     ratios = smoothed(np.log1p(np.where(regions > 0, DECLARED, 1.0) * sizes / tags))
     dense = ratios >= cluster_threshold(ratios)
     found = np.bincount(regions, sizes * dense)
     whole = 2 * found >= np.minimum(np.bincount(regions, sizes), found.sum())
     content = np.flatnonzero(dense | (regions > 0) & whole[regions])
-    return " ".join(text for text, _, _ in lines[content[0] : content[-1] + 1])
+    return " ".join(line.text for line in lines[content[0] : content[-1] + 1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -239,3 +239,19 @@ def test_near_duplicates_match_brute_force(spark):
     same = sum(got[i].group_id == group[i] for i in range(len(texts)))
     assert len(set(group)) > 12 and same >= 0.97 * len(texts)
     assert all(group[got[i].group_id] == group[i] for i in range(len(texts)))
+
+
+@pytest.mark.parametrize("around", [
+    "<body><div>{}</div>", "<body><div class='content has-sidebar'>{}</div>", "<body><div id='market-share-report'>{}</div>",
+    "<body><form><div class='widget'>{}</div></form>", "<body><nav><a>Menu</a></nav><form>{}</form><footer>About us</footer>",
+])
+def test_wrappers_do_not_hide_the_article(around):
+    body = [prose(i, 40) for i in (1, 1, 1, 2)]
+    assert page_text.main_text(around.format("".join(f"<p>{p}</p>" for p in body))) == " ".join(body)
+
+
+def test_long_comments_are_no_article():
+    article, comments = prose(1, 60), "".join(f"<p>{prose(i, 60)}</p>" for i in range(2, 6))
+    for kind in ("comments", "comment-list", "post-comments"):
+        assert page_text.main_text(f"<body><div><p>{article}</p></div><div class='{kind}'>{comments}</div>") == article
+    assert page_text.main_text("<nav><a>One</a><a>Two</a></nav><div class='menu'><a>Three</a></div>") == ""
