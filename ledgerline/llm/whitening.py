@@ -184,14 +184,15 @@ def whitened_embeddings(vectors: DataFrame, most: int = COMPONENTS) -> DataFrame
     """
     grid = stored(on_grid(vectors), "grid")
     model = learn_whitening(grid)
-    result = stored(whiten(grid, model, most), "whitened")
     shown = min(most, len(model.variances))
-    error = np.abs(moments(result, "whitened").covariance - np.eye(shown)).max(initial=0.0) if shown else 0.0
     n, sums = model.moments.n, F.array(*[F.lit(int(s)) for s in model.moments.sums])
     apart = F.zip_with("embedding", sums, lambda x, s: (x * n - s).cast("decimal(19,0)"))
     deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    result = whiten(grid, model, most).select("vec_id", deviation.try_cast("long").alias("deviation"), "whitened")
+    result = stored(result, "whitened")
+    error = np.abs(moments(result, "whitened").covariance - np.eye(shown)).max(initial=0.0) if shown else 0.0
     explained = F.array(*[F.lit(float(e)) for e in model.explained[:shown]]).cast("array<double>")
-    return result.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("_at", "whitened")).select(
+    return result.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
         "vec_id",
         (F.col("_at") + 1).cast("int").alias("component"),
         F.lit(n).cast("long").alias("n"),
