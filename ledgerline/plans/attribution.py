@@ -75,8 +75,7 @@ def attribute(gifts: DataFrame, client_codes: DataFrame, finance_exclusions: Dat
     """Join the three lookups onto current gifts, keeping the raw join columns.
 
     Left joins throughout: every gift survives, repeated lookup keys fan it
-    out.  Each lookup is broadcast after a bounded size check, so the large
-    gift side is never shuffled for attribution.
+    out.  Spark broadcasts a lookup while its size allows it.
     """
     fin = (
         finance_rows(finance_exclusions).select(
