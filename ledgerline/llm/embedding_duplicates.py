@@ -9,7 +9,8 @@ upper bound reaches the threshold are computed exactly, in double precision.
 Pairs are looked for where vectors agree on a band of sign bits.  Vectors
 with a cosine of 0.93 differ in 12 % of their signs, so they agree on at least
 one of the bands with a probability above 99 %; nearer ones are practically
-never missed.  A band value shared by very many vectors is split into blocks,
+never missed.  Equal vectors are compared once, as one vector that counts for
+all of them.  A band value shared by very many vectors is split into blocks,
 and every two blocks meet in one group, so no group grows with the data.
 """
 
@@ -32,7 +33,7 @@ ERROR = 5.0
 BLOCK = 1024
 GROUP = 8192
 
-_CODED = "vec_id long, label string, size int, band int, key long, vector array<double>"
+_CODED = "vec_id long, label string, size int, copies long, band int, key long, vector array<double>"
 _FOUND = "vec_id long, n_links long, lowest long"
 
 
@@ -69,9 +70,8 @@ def _coded(batches):
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             keys = band_keys(unit)
             for band in range(keys.shape[1]):
-                yield pd.DataFrame(
-                    {"vec_id": part["vec_id"], "label": part["label"], "size": size, "band": band, "key": keys[:, band], "vector": list(unit)}
-                )
+                same = part[["vec_id", "label", "size", "copies"]]
+                yield same.assign(band=band, key=keys[:, band], vector=list(unit))
 
 
 def _first_shared(a: np.ndarray, b: np.ndarray, band: np.ndarray) -> np.ndarray:
@@ -113,7 +113,7 @@ def _compare(at_least: float):
     def group(pdf: pd.DataFrame) -> pd.DataFrame:
         """Links between vectors of one band value: within a block, or between two blocks."""
         pdf = pdf.sort_values(["label", "size", "band", "key", "low", "high", "vec_id"], kind="stable").reset_index(drop=True)
-        ids, block = pdf["vec_id"].to_numpy(), pdf["block"].to_numpy()
+        ids, block, copies = (pdf[c].to_numpy() for c in ("vec_id", "block", "copies"))
         low, high = pdf["low"].to_numpy(), pdf["high"].to_numpy()
         same = pdf.groupby(["label", "size", "band", "key", "low", "high"], sort=False).ngroup().to_numpy()
         ends = np.searchsorted(same, same, "right")
@@ -133,7 +133,8 @@ def _compare(at_least: float):
                 left, right = left[near], right[near]
                 once = _first_shared(keys[left], keys[right], pdf["band"].to_numpy()[left])
                 left, right = left[once], right[once]
-                n += np.bincount(left, minlength=len(n)) + np.bincount(right, minlength=len(n))
+                np.add.at(n, left, copies[right])
+                np.add.at(n, right, copies[left])
                 root = _spread(root, left, right)
         return pd.DataFrame({"vec_id": ids, "n_links": n, "lowest": ids[root]})[n > 0]
 
@@ -157,7 +158,13 @@ def near_vectors(vectors: DataFrame, at_least: float = NEAR) -> DataFrame:
     one = stored(one.select("vec_id", "_v.*"), "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = one.where("label is not null and size(vector) > 0").where(finite & F.exists("vector", lambda x: x != 0))
-    coded = usable.withColumn("size", F.size("vector")).mapInPandas(_coded, _CODED)
+    # Equal vectors are told by 128 bits of hashes.
+    equal = [F.xxhash64(F.lit(seed), "label", "vector").alias(f"equal_{seed}") for seed in (1, 2)]
+    members = stored(usable.select("vec_id", *equal), "members")
+    shared = members.groupBy("equal_1", "equal_2").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    shared = stored(shared, "distinct")
+    distinct = one.join(shared.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
+    coded = distinct.withColumn("size", F.size("vector")).mapInPandas(_coded, _CODED)
     coded = stored(coded, "codes")
 
     bucket = ["label", "size", "band", "key"]
@@ -171,12 +178,14 @@ def near_vectors(vectors: DataFrame, at_least: float = NEAR) -> DataFrame:
     found = dealt.withColumn("group", alone).groupBy("group").applyInPandas(_compare(at_least), _FOUND)
     found = stored(found, "links")
 
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    components = linked_components(found, "vec_id", "lowest").withColumnRenamed("node", "vec_id")
+    counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("n_links").alias("n_links"))
+    components = linked_components(found, "vec_id", "lowest").withColumnRenamed("node", "first")
+    linked = shared.join(counts, "first", "left").join(components, "first", "left").select(
+        "equal_1", "equal_2", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component")
+    ).where("n_links > 0")
     return (
         one.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(components, "vec_id", "left")
+        .join(members.join(linked, ["equal_1", "equal_2"]).drop("equal_1", "equal_2"), "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -103,6 +103,14 @@ def test_chains_in_a_crowded_band_stay_whole(spark):
         assert [i for i in chain if got[i].kept] == [chain.min()]
 
 
+def test_very_many_equal_vectors(spark):
+    near, far = [1.0, 0.1, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    equal = spark.range(1, 100_001).selectExpr("id as vec_id", "array(1d, 0d, 0d, 0d) as embedding", "1 as label")
+    others = spark.createDataFrame([(0, near, 1), (200_000, near, 1), (200_001, far, 1), (200_002, near, 2)], "vec_id long, embedding array<double>, label int")
+    groups = embedding_duplicates.near_vectors(equal.union(others)).groupBy("n_links", "component_id").count().collect()
+    assert {tuple(r) for r in groups} == {(100_001, 0, 100_002), (0, 200_001, 1), (0, 200_002, 1)}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 5 + i % 60), f"s{i % 5}" if i % 6 else None, "") for i in range(400)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).toPandas()
