@@ -1,21 +1,20 @@
 """Language identification with a small recurrent network over bytes.
 
-A gated recurrent network reads the UTF-8 bytes of a word forwards, another
+A gated recurrent network reads the UTF-8 bytes of a text forwards, another
 reads them backwards, and from both states every byte position gets a
 probability for each language.  A document's probabilities are the mean over
 all its positions.  The network is trained here, by backpropagation through
-time, on words of labelled documents.
+time, on stretches of labelled documents.
 
-The state starts afresh at each word.  A word's positions are therefore
-labelled alike wherever it stands, and each distinct word is read
-once for many documents and counted as often as it occurs.
+Long texts are read in stretches side by side, thousands at a time.  Each
+network starts some bytes before its stretch, so every position is labelled
+with the text on both sides of it, and no word or character is cut.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,12 +25,16 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import read_table
 
 UNKNOWN = "und"
-STATE = 16
-#: Longer runs without white space are read in pieces of this many bytes.
-PIECE = 24
-#: The bounded sample the network learns from.
-DOCUMENTS_PER_LANGUAGE = 300
-WORDS_PER_DOCUMENT = 120
+STATE = 8
+#: Bytes that are labelled in one stretch, and those read before and after it.
+STRETCH = 240
+AROUND = 16
+#: Bytes times languages that are read at once.
+AT_ONCE = 4_500_000
+#: Characters of a stretch that the network learns from, stretches in one step of training, and about how many steps.
+LEARNED = 96
+BATCH = 64
+STEPS = 400
 
 _LETTER = regex.compile(r"\p{L}")
 
@@ -46,16 +49,16 @@ def _squash_slope(y: np.ndarray) -> np.ndarray:
     return (1 - np.abs(y)) ** 2
 
 
-def padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Byte codes from 1 in a (word, position) table, 0 beyond the end; and the lengths."""
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    table = np.zeros((len(words), int(lengths.max(initial=1))), np.int64)
-    table[np.arange(table.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(words), np.uint8).astype(np.int64) + 1
+def padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Byte codes from 1 in a (text, position) table, 0 beyond the end; and the lengths."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    table = np.zeros((len(texts), int(lengths.max(initial=1))), np.int64)
+    table[np.arange(table.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
     return table, lengths
 
 
 def backwards(table: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each position the position it mirrors within its word."""
+    """For each position the position it mirrors within its text."""
     at = lengths[:, None] - 1 - np.arange(table.shape[1])
     return np.where(at >= 0, at, np.arange(table.shape[1]))
 
@@ -79,7 +82,7 @@ class ByteNetwork:
             }
 
     def _read(self, d: str, table: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each position, (position, word, state)."""
+        """States after each position, (position, text, state)."""
         n, steps = table.shape
         h, out = np.zeros((n, STATE), np.float32), np.empty((steps, n, STATE), np.float32)
         seen, gates, new = self.p[f"{d}_in"], self.p[f"{d}_gates"], self.p[f"{d}_new"]
@@ -98,7 +101,7 @@ class ByteNetwork:
         return out
 
     def positions(self, table: np.ndarray, lengths: np.ndarray, keep: dict | None = None) -> np.ndarray:
-        """Language probabilities of every position, (word, position, language)."""
+        """Language probabilities of every position, (text, position, language)."""
         mirror = backwards(table, lengths)
         rows = np.arange(len(table))[:, None]
         if keep is not None:
@@ -113,6 +116,51 @@ class ByteNetwork:
             keep["both"] = both
         return scores / scores.sum(2, keepdims=True)
 
+    def _scores(self, d: str, codes: np.ndarray) -> np.ndarray:
+        """What one direction says for each language at every position, (position, text, language)."""
+        z_in, r_in, c_in = (np.ascontiguousarray(part) for part in np.split(self.p[f"{d}_in"], 3, axis=1))
+        z_gate, r_gate = (np.ascontiguousarray(part) for part in np.split(self.p[f"{d}_gates"], 2, axis=1))
+        new, half = self.p[f"{d}_new"], np.float32(0.5)
+        w = self.p["out"][:STATE] if d == "f" else self.p["out"][STATE:]
+        h = np.zeros((codes.shape[1], STATE), np.float32)
+        z, r, c, x = (np.empty_like(h) for _ in range(4))
+        out = np.empty((*codes.shape, w.shape[1]), np.float32)
+
+        def squashed(into: np.ndarray, state: np.ndarray, weights: np.ndarray, seen: np.ndarray, code: np.ndarray) -> None:
+            np.matmul(state, weights, out=into)
+            np.take(seen, code, axis=0, out=x, mode="clip")
+            into += x
+            np.abs(into, out=x)
+            np.add(x, 1, out=x)
+            np.divide(into, x, out=into)
+
+        for t, code in enumerate(codes):
+            squashed(z, h, z_gate, z_in, code)
+            squashed(r, h, r_gate, r_in, code)
+            for gate in (z, r):
+                gate += 1
+                gate *= half
+            r *= h
+            squashed(c, r, new, c_in, code)
+            c -= h
+            c *= z
+            h += c
+            np.matmul(h, w, out=out[t])
+        return out
+
+    def totals(self, texts: list[bytes], first: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Probabilities summed over ``n`` positions of each text from ``first`` on, (text, language)."""
+        table, lengths = padded(texts)
+        codes, mirror = np.ascontiguousarray(table.T), backwards(table, lengths).T
+        p = self._scores("b", np.take_along_axis(codes, mirror, 0))[mirror, np.arange(len(texts))]
+        p += self._scores("f", codes)
+        p += self.p["bias"]
+        p -= p.max(2, keepdims=True)
+        np.exp(p, out=p)
+        at = np.arange(len(codes))[:, None]
+        counted = ((at >= first) & (at < first + n)) / p.sum(2)
+        return np.einsum("tnl,tn->nl", p, counted)
+
     def _unread(self, d: str, table: np.ndarray, kept: list, outer: np.ndarray, grads: dict) -> None:
         """Backpropagate ``outer``, the slopes at the states, through time."""
         gates, new = self.p[f"{d}_gates"], self.p[f"{d}_new"]
@@ -153,19 +201,19 @@ class ByteNetwork:
         self._unread("b", table[rows, mirror], kept["b"], outer[:, :, STATE:][rows, mirror], grads)
         return loss, grads
 
-    def train(self, words: list[bytes], answers: np.ndarray, epochs: int = 3, batch: int = 512, rate: float = 0.01, seed: int = 4) -> None:
-        """Fit on words whose language is known, by Adam over random batches of similar length."""
+    def train(self, texts: list[bytes], answers: np.ndarray, epochs: int = 3, batch: int = BATCH, rate: float = 0.02, seed: int = 4) -> None:
+        """Fit on texts whose language is known, by Adam over random batches of similar length."""
         draw = np.random.default_rng(seed)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         m = {k: np.zeros_like(v) for k, v in self.p.items()}
         v = {k: np.zeros_like(x) for k, x in self.p.items()}
-        step, total = 0, epochs * -(-len(words) // batch)
+        step, total = 0, epochs * -(-len(texts) // batch)
         for _ in range(epochs):
-            order = np.argsort(lengths + draw.random(len(words)), kind="stable")
+            order = np.argsort(lengths + draw.random(len(texts)), kind="stable")
             parts = [order[i : i + batch] for i in range(0, len(order), batch)]
             for k in draw.permutation(len(parts)):
                 part = parts[k]
-                table, size = padded([words[i] for i in part])
+                table, size = padded([texts[i] for i in part])
                 _, grads = self.slopes(table, size, answers[part])
                 step += 1
                 now = rate * (1 - 0.9 * step / total)
@@ -175,96 +223,52 @@ class ByteNetwork:
                     ahead = m[name] / (1 - 0.9**step)
                     self.p[name] = self.p[name] - now * ahead / (np.sqrt(v[name] / (1 - 0.99**step)) + 1e-8)
 
-    def word_totals(self, words: list[bytes], most: int = 32_000) -> np.ndarray:
-        """Probabilities summed over the positions of each word; ``most`` bytes are read at a time."""
-        out = np.zeros((len(words), len(self.languages)), np.float32)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        order = np.argsort(lengths, kind="stable")
-        for part in np.split(order, np.searchsorted(np.cumsum(lengths[order]), np.arange(most, lengths.sum(), most))):
-            if len(part):
-                table, size = padded([words[i] for i in part])
-                real = np.arange(table.shape[1]) < size[:, None]
-                out[part] = (self.positions(table, size) * real[:, :, None]).sum(1)
-        return out
-
 
-def pieces(text: str) -> list[bytes]:
-    """The words of ``text`` as bytes, long ones in pieces."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    if max(map(len, words), default=0) <= PIECE:
-        return words
-    return [w[i : i + PIECE] for w in words for i in range(0, len(w), PIECE)]
+def stretches(text: str) -> Iterator[tuple[bytes, int, int]]:
+    """The bytes of ``text`` in stretches with what surrounds them: bytes, where the stretch begins and its length."""
+    data = text.encode("utf-8", "surrogatepass").lower()
+    for at in range(0, len(data), STRETCH):
+        begin = max(0, at - AROUND)
+        yield data[begin : at + STRETCH + AROUND], at - begin, min(STRETCH, len(data) - at)
 
 
-class DocumentReader:
-    """Mean language probabilities over all byte positions of texts.
-
-    Words met before are remembered, up to ``most_words`` of them, so a common
-    word is read once for many documents.
-    """
-
-    def __init__(self, network: ByteNetwork, most_words: int = 400_000) -> None:
-        self.network, self.most_words = network, most_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: defaultdict[bytes, int] = defaultdict(count().__next__)
-        self.totals = np.zeros((0, len(self.network.languages)), np.float32)
-
-    def read(self, texts: list[str | None], most: int = 4_000_000) -> np.ndarray:
-        """One row per text; NaN where it is NULL or has no letter."""
-        out = np.full((len(texts), len(self.network.languages)), np.nan)
-        waiting: list[tuple[int, list[bytes]]] = []
-        held = 0
-        for row, text in enumerate(texts):
-            if text and _LETTER.search(text):
-                waiting.append((row, pieces(text)))
-                held += len(text)
-            if waiting and (held >= most or row == len(texts) - 1):
-                out[[r for r, _ in waiting]] = self._pool([w for _, w in waiting])
-                waiting, held = [], 0
-        if waiting:
-            out[[r for r, _ in waiting]] = self._pool([w for _, w in waiting])
-        return out
-
-    def _pool(self, documents: list[list[bytes]]) -> np.ndarray:
-        if len(self.known) > self.most_words:
-            self._forget()
-        sizes = np.fromiter(map(len, documents), np.int64, len(documents))
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(documents)), np.int64, sizes.sum())
-        fresh = list(islice(self.known, len(self.totals), None))
-        self.totals = np.concatenate([self.totals, self.network.word_totals(fresh)])
-        ends = np.cumsum(sizes)
-        sums = np.array([self.totals[at[e - n : e]].sum(0) for e, n in zip(ends, sizes, strict=True)])
-        return sums / sums.sum(1, keepdims=True)
+def mean_probabilities(network: ByteNetwork, texts: list[str | None]) -> np.ndarray:
+    """Language probabilities of whole texts, the mean over all positions; NaN where a text is NULL or has no letter."""
+    out = np.zeros((len(texts), len(network.languages)))
+    rest = ((row, *part) for row, text in enumerate(texts) if text and _LETTER.search(text) for part in stretches(text))
+    at_once = max(1, AT_ONCE // (STRETCH + 2 * AROUND) // len(network.languages))
+    while parts := list(islice(rest, at_once)):
+        rows, data, first, n = zip(*parts, strict=True)
+        np.add.at(out, list(rows), network.totals(list(data), np.array(first), np.array(n)))
+    total = out.sum(1, keepdims=True)
+    return np.divide(out, total, out=np.full_like(out, np.nan), where=total > 0)
 
 
-def learn_languages(docs: DataFrame) -> ByteNetwork | None:
+def learn_languages(docs: DataFrame, documents: int = 300, stretches_each: int = 8) -> ByteNetwork | None:
     """Train a network on a bounded sample of ``docs`` (text and lang); None if nothing is labelled.
 
-    Some documents of every language, chosen by a hash of their text, supply
-    some words each, spread over the whole text.
+    Of every language ``documents`` texts, chosen by a hash, supply about
+    ``stretches_each`` stretches each, spread over the whole text.
     """
-    labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
+    labelled = docs.where("lang is not null and text != ''").select("lang", "text", F.xxhash64("text").alias("_hash"))
     by_hash = Window.partitionBy("lang").orderBy("_hash")
     ranked = labelled.select("lang", "_hash").distinct().withColumn("_n", F.row_number().over(by_hash))
-    chosen = ranked.where(F.col("_n") <= DOCUMENTS_PER_LANGUAGE)
-    words = F.expr(r"filter(split(text, '\\s+'), w -> w != '')")
-    stride = F.greatest(F.lit(1), F.ceil(F.size("_words") / WORDS_PER_DOCUMENT).cast("int"))
+    chosen = ranked.where(F.col("_n") <= documents)
+    size = F.length("text")
+    begins = F.sequence(F.lit(1), size, F.greatest(F.lit(LEARNED), F.ceil(size / stretches_each).cast("int")))
     rows = (
         labelled.join(chosen, ["lang", "_hash"])
         .dropDuplicates(["lang", "_hash"])
-        .select("lang", "_n", words.alias("_words"))
-        .select("lang", "_n", F.filter("_words", lambda w, i: i % stride == 0).alias("words"))
+        .select("lang", "_n", F.transform(begins, lambda at: F.substring("text", at, F.lit(LEARNED))).alias("parts"))
         .orderBy("lang", "_n")
         .collect()
     )
     languages = sorted({r.lang for r in rows})
-    samples = [(w, languages.index(r.lang)) for r in rows for w in pieces(" ".join(r.words))]
-    if not samples:
+    if not rows:
         return None
+    samples = [(part.encode("utf-8", "surrogatepass").lower(), languages.index(r.lang)) for r in rows for part in r.parts]
     network = ByteNetwork(languages)
-    network.train([w for w, _ in samples], np.array([a for _, a in samples]))
+    network.train([part for part, _ in samples], np.array([a for _, a in samples]), epochs=-(-STEPS * BATCH // len(samples)))
     return network
 
 
@@ -276,12 +280,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     """
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        reader = network and DocumentReader(network)
         for texts in batches:
-            if reader is None:
+            if network is None:
                 yield pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
                 continue
-            p = reader.read([x if isinstance(x, str) else None for x in texts])
+            p = mean_probabilities(network, [x if isinstance(x, str) else None for x in texts])
             none = np.isnan(p[:, 0])
             best = np.where(none, 0, np.nan_to_num(p).argmax(1))
             names = np.array(network.languages, dtype=object)[best]

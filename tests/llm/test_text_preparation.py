@@ -199,8 +199,37 @@ def test_quality_and_language_on_unseen_rows(spark):
     words = [(b"thing", 0), (b"ring", 0), (b"schaft", 1), (b"macht", 1)] * 200
     network = language.ByteNetwork(["a", "b"])
     network.train([w for w, _ in words], np.array([a for _, a in words]), epochs=20, batch=64)
-    p = language.DocumentReader(network).read(["sing king", "nacht schacht", "123", None])
-    assert p[0].argmax() == 0 and p[1].argmax() == 1 and np.isnan(p[2:]).all()
+    p = language.mean_probabilities(network, ["sing king", "nacht schacht", "123", "", None, "macht" * 100_000])
+    assert p[0].argmax() == 0 and p[1].argmax() == p[5].argmax() == 1 and np.isnan(p[2:5]).all()
+
+
+def test_stretches_read_like_the_whole_text(monkeypatch):
+    network = language.ByteNetwork(["a", "b", "c"])
+    texts = [prose(1)[:40], "é" * 301 + " " + prose(2) * 20, "x"]
+
+    def whole(text):
+        table, lengths = language.padded([text.lower().encode()])
+        return network.positions(table, lengths)[0].mean(0)
+
+    expected = np.array([whole(t) for t in texts])
+    found = language.mean_probabilities(network, texts)
+    assert np.allclose(found[[0, 2]], expected[[0, 2]], atol=1e-5) and np.allclose(found, expected, atol=1e-3)
+    assert all(b"".join(d[a : a + n] for d, a, n in language.stretches(t)) == t.lower().encode() for t in texts)
+    monkeypatch.setattr(language, "AT_ONCE", 1000)
+    assert np.allclose(language.mean_probabilities(network, texts), found, atol=1e-5)
+
+
+def test_languages_of_documents_kept_from_training(spark, sf001):
+    lang = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
+    rows = [r for r in language.document_languages_job(spark, sf001).collect() if r.held_out and lang[r.doc_id]]
+    assert len(rows) > 100 and sum(r.lang_pred == lang[r.doc_id] for r in rows) > 0.97 * len(rows)
+
+
+def test_languages_without_labelled_or_any_rows(spark):
+    docs = spark.createDataFrame([("text", None), (None, "en"), ("", "en")], "text string, lang string")
+    assert language.learn_languages(docs) is None
+    assert {(r.lang_pred, r.lang_score) for r in language.identify_languages(docs, None).collect()} == {("und", 0.0)}
+    assert language.identify_languages(docs.where("false"), None).count() == 0
 
 
 def test_network_slopes_match_differences():
