@@ -86,12 +86,12 @@ def cancellation_risk_model(
 
 def donor_features(rows: DataFrame, as_of: F.Column) -> DataFrame:
     """Recency, frequency and value features per email as of a date that is
-    the same on every row (``as_of``)."""
+    the same on every row (``as_of``).  Gifts without an amount add nothing."""
     at = F.max(as_of)
     return rows.groupBy("email").agg(
         F.datediff(at, F.max("et_created_date")).alias("recency_days"),
         F.count_distinct("wdl_transaction_id").alias("gifts"),
-        F.sum("post_refund_amount").cast("double").alias("dollars"),
+        F.coalesce(F.sum("post_refund_amount").cast("double"), F.lit(0.0)).alias("dollars"),
         F.count_distinct("wdl_client_code").alias("clients"),
         F.count(F.when(F.col("recurring_type").isin("New", "Existing"), 1)).alias("recurring_gifts"),
         F.datediff(at, F.min("et_created_date")).alias("tenure_days"),

@@ -31,6 +31,17 @@ def test_donor_forecast_non_negative(spark, sf001):
     assert out.count() > 0 and out.where("forecast_12m_dollars < 0").count() == 0
 
 
+def test_donor_forecast_takes_donors_without_amounts(spark):
+    """Made-up donors; one gave only gifts whose amount is missing."""
+    days = ["2023-01-05", "2023-03-01", "2024-06-01"]
+    rows = [(f"d{i}@example.org", f"t{i}-{day}", "AAA", "One-time", day, None if i == 0 else str(10 * i)) for i in range(6) for day in days]
+    ledger = spark.createDataFrame(
+        rows, "email string, wdl_transaction_id string, wdl_client_code string, recurring_type string, et_created_date string, post_refund_amount string"
+    ).withColumns({"et_created_date": F.to_date("et_created_date"), "post_refund_amount": F.col("post_refund_amount").cast("decimal(20,2)")})
+    out = {r.email: r for r in models.donor_value_forecast(ledger).collect()}
+    assert len(out) == 6 and out["d0@example.org"].dollars == 0 and out["d0@example.org"].gifts == 3
+
+
 def test_cancellation_risk_covers_active_plans(spark, sf001):
     gifts = current_gifts(staged_from(spark, sf001)).where("is_recurring = 1 and order_number is not null")
     active = {r[0] for r in gifts.where("is_recurring_cancelled = 0").select("order_number").distinct().collect()}
