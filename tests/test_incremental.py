@@ -122,3 +122,28 @@ def test_report_stream_stopped_between_merge_and_report(spark, scratch, monkeypa
     gifts = current_gifts(stage_payloads(first.unionByName(moved)))
     expected = jobs.daily_by_category(jobs.attribute_gifts(gifts, *lookups))
     assert_same_rows(rows_of(expected), rows_of(run()))
+
+
+def test_report_stream_stores_months(spark, scratch):
+    """A batch writes a folder for each month, not for each day, and only for months its gifts are in."""
+    from test_golden import raw_payloads
+
+    one = raw_payloads(spark).where("lineitems_lineitem_id = 9").dropDuplicates(["lineitems_lineitem_id"])
+    paid = F.concat(F.lit("2024-0"), (F.col("n") % 2 + 3).cast("string"), F.lit("-1"), F.floor(F.col("n") / 2).cast("string"), F.lit("T12:00:00Z"))
+    gifts = one.drop("lineitems_lineitem_id", "lineitems_paid_at").crossJoin(spark.range(8).withColumnRenamed("id", "n"))
+    gifts = gifts.withColumns({"lineitems_lineitem_id": F.col("n") + 100, "lineitems_paid_at": paid}).select(*one.columns)
+    lookups = [spark.createDataFrame([], s) for s in (S.CLIENT_CODES_SCHEMA, S.FINANCE_EXCLUSIONS_SCHEMA, S.SOURCE_CATEGORIES_SCHEMA)]
+    landing, report = f"{scratch}/landing", f"{scratch}/report"
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=f"{scratch}/tables", buckets=4)
+
+    def run():
+        got = jobs.stream_daily_by_category(spark, landing, f"{scratch}/checkpoint", store, report, *lookups, [])
+        return rows_of(got), {r[0] for r in spark.read.parquet(report).select(F.input_file_name()).distinct().collect()}
+
+    gifts.coalesce(1).write.parquet(landing)
+    rows, files = run()
+    assert len(rows) == 8 and len({f.rsplit("/", 2)[1] for f in files}) == 2
+    gifts.where("lineitems_lineitem_id = 100").withColumn("key", F.lit("again")).coalesce(1).write.mode("append").parquet(landing)
+    again, later = run()
+    assert_same_rows(rows, again)
+    assert {f.rsplit("/", 2)[1] for f in later - files} == {"et_month=2024-03-01"}
