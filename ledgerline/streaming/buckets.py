@@ -1,16 +1,21 @@
 """A stored keyed table in hash buckets, where a batch rewrites only the buckets it touches.
 
-Every bucket is a folder of files.  A merge writes new folders for the buckets
-its rows fall into and then publishes a new list of folders in one step, so a
-reader sees the table before the merge or after it, and a merge that fails
+Every bucket is a few folders of files.  A merge writes one new folder for each
+bucket its rows fall into and then publishes a new list of folders in one step,
+so a reader sees the table before the merge or after it, and a merge that fails
 leaves no trace in it.
+
+The new folder takes in the bucket's newest folders that hold no more rows than
+it does; larger ones stay.  So a bucket's folders at least halve in size from
+old to new, there are few of them, and a row is rewritten only when its folder
+about doubles: many small batches cost little more than one large one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.storage import new_version_path, publish_table, shared_dir
@@ -24,13 +29,14 @@ KEPT_MERGES = 2
 class BucketedTable:
     """Rows by ``key``, whose folders the catalog table ``name`` lists.
 
-    ``combine`` folds all rows of each key into one, with the same result in any
-    order and for repeated rows; a batch merged again thus changes nothing.
+    ``combine`` folds all rows with the same values in the given columns, the
+    key among them, into one, with the same result in any order and for repeated
+    rows; a batch merged again thus changes nothing.
     The number of buckets is fixed when the table is first written.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, key: str, combine: Callable[[DataFrame], DataFrame], root: str | None = None, buckets: int = BUCKETS
+        self, spark: SparkSession, name: str, key: str, combine: Callable[[DataFrame, list[str]], DataFrame], root: str | None = None, buckets: int = BUCKETS
     ) -> None:
         self.spark, self.name, self.key, self.combine, self.buckets = spark, name, key, combine, buckets
         self.root = root or f"{shared_dir(spark)}/tables"
@@ -40,37 +46,64 @@ class BucketedTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def folders(self) -> dict[int, str]:
-        """The folder of every bucket that has rows, and under -1 one without rows that shows the columns."""
-        return {r.bucket: r.path for r in self.spark.table(self.name).collect()} if self.exists() else {}
+    def _listed(self) -> dict[int, list[Row]]:
+        """The listed folders of every bucket that has rows, oldest first, and under -1 one without rows that shows the columns."""
+        listed: dict[int, list[Row]] = {}
+        for r in sorted(self.spark.table(self.name).collect(), key=lambda r: r.place) if self.exists() else []:
+            listed.setdefault(r.bucket, []).append(r)
+        return listed
+
+    def folders(self) -> dict[int, list[str]]:
+        """The folders of every bucket that has rows, oldest first, and under -1 one without rows that shows the columns."""
+        return {b: [r.path for r in rows] for b, rows in self._listed().items()}
+
+    def _read(self, folders: dict[int, list[str]], buckets: Iterable[int]) -> DataFrame:
+        """The rows of some buckets, one for each key."""
+        chosen = [folders[b] for b in buckets if b in folders]
+        rows = self.spark.read.parquet(*folders[-1], *[p for paths in chosen for p in paths])
+        return self.combine(rows, [self.key]) if any(len(paths) > 1 for paths in chosen) else rows
 
     def rows(self) -> DataFrame:
         """All rows of the table."""
-        return self.spark.read.parquet(*self.folders().values())
+        folders = self.folders()
+        return self._read(folders, [b for b in folders if b >= 0])
 
     def merge(self, batch: DataFrame) -> tuple[DataFrame | None, DataFrame]:
         """Fold ``batch`` into the table; return the rows of its keys as they were (None for a new table) and as they are now."""
-        folders, path = self.folders(), new_version_path(self.root, self.name)
-        if folders:
-            self.buckets = self.spark.table(self.name).first().buckets
+        listed, path = self._listed(), new_version_path(self.root, self.name)
+        before = {b: [r.path for r in rows] for b, rows in listed.items()}
+        if listed:
+            self.buckets = listed[-1][0].buckets
         batch.write.parquet(f"{path}/batch")
         batch = self.spark.read.schema(batch.schema).parquet(f"{path}/batch")
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-        before = [folders[b] for b in (-1, *touched) if b in folders]
-        old = self.spark.read.parquet(*before) if before else None
-        merged = self.combine(batch if old is None else old.unionByName(batch))
-        merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{path}/rows")
-        if not folders:
-            merged.limit(0).write.parquet(f"{path}/none")
-        written = {b: f"{path}/rows/_bucket={b}" for b in touched} | ({} if folders else {-1: f"{path}/none"})
-        listed = [(b, p, self.buckets) for b, p in (folders | written).items()]
-        publish_table(self.spark.createDataFrame(listed, "bucket int, path string, buckets int").coalesce(1), self.name, self.root)
-        self._drop_replaced([folders[b] for b in written if b in folders], written)
+        sizes = {r.bucket: r["count"] for r in batch.groupBy(bucket.alias("bucket")).count().collect()}
+        replaced = []
+        for b in sizes:
+            while listed.get(b) and listed[b][-1].rows <= sizes[b]:
+                last = listed[b].pop()
+                sizes[b] += last.rows
+                replaced.append(last.path)
+        rows = batch.unionByName(self.spark.read.schema(batch.schema).parquet(*replaced)) if replaced else batch
+        merged = self.combine(rows.withColumn("_bucket", bucket).repartition("_bucket"), ["_bucket", self.key])
+        merged.write.partitionBy("_bucket").parquet(f"{path}/rows")
+        if not listed:
+            batch.limit(0).write.parquet(f"{path}/none")
+            listed[-1] = [Row(bucket=-1, path=f"{path}/none", buckets=self.buckets, rows=0, place=0)]
+        written = {b: f"{path}/rows/_bucket={b}" for b in sizes}
+        for b, p in written.items():
+            kept = listed.setdefault(b, [])
+            kept.append(Row(bucket=b, path=p, buckets=self.buckets, rows=sizes[b], place=len(kept)))
+        lines = self.spark.createDataFrame([r for rows in listed.values() for r in rows], "bucket int, path string, buckets int, rows long, place int")
+        publish_table(lines.coalesce(1), self.name, self.root)
+        self._drop_replaced(replaced, written)
 
         keys = batch.select(F.col(self.key).alias("_key")).distinct()
-        new = self.spark.read.parquet((folders | written)[-1], *[written[b] for b in touched])
-        own = [None if df is None else df.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi") for df in (old, new)]
+        after = {b: [r.path for r in rows] for b, rows in listed.items()}
+        own = [
+            self._read(folders, sizes).join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi") if folders else None
+            for folders in (before, after)
+        ]
         return own[0], own[1]
 
     def _drop_replaced(self, replaced: list[str], written: dict[int, str]) -> None:

@@ -14,11 +14,13 @@ State kept between batches, both in hash buckets:
 * cancelled orders, so that a cancellation flags all gifts of its plan, those
   that came before it and those still to come.
 
-A batch reads and rewrites only the buckets its rows fall into.
+A batch writes only to the buckets its rows fall into, and rewrites a stored row
+only when that much has arrived again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,9 +61,9 @@ def batch_cancellations(staged: DataFrame) -> DataFrame:
     )
 
 
-def combine_states(rows: DataFrame) -> DataFrame:
+def combine_states(rows: DataFrame, by: Sequence[str] = ("lineitem_id",)) -> DataFrame:
     """One state row per line item out of any number (the merge itself)."""
-    return rows.groupBy("lineitem_id").agg(
+    return rows.groupBy(*by).agg(
         F.max("_winner").alias("_winner"),
         F.max("_any_refund").alias("_any_refund"),
         F.max("_latest_refund_at").alias("_latest_refund_at"),
@@ -108,7 +110,7 @@ class GiftStore:
     def __post_init__(self) -> None:
         self.gifts = BucketedTable(self.spark, f"{self.prefix}_state", "lineitem_id", combine_states, self.root, self.buckets)
         self.cancelled = BucketedTable(
-            self.spark, f"{self.prefix}_cancelled_orders", "order_number", lambda rows: rows.select("order_number").distinct(), self.root, self.buckets
+            self.spark, f"{self.prefix}_cancelled_orders", "order_number", lambda rows, by: rows.select(*by).distinct(), self.root, self.buckets
         )
 
     def exists(self) -> bool:

@@ -89,6 +89,18 @@ def test_a_batch_rewrites_only_its_buckets(spark, raw, scratch):
     assert_same_rows(expected_current(raw), rows_of(store.current()))
 
 
+def test_small_batches_leave_large_folders_alone(spark, raw, scratch):
+    """What is stored is rewritten when as much has arrived again, not by every batch; few folders stay."""
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=1)
+    part = F.pmod(F.xxhash64("lineitems_lineitem_id"), F.lit(12))
+    store.merge_raw(raw.where(part < 8))
+    first = store.gifts.folders()[0]
+    for i in range(8, 12):
+        store.merge_raw(raw.where(part == i))
+        assert store.gifts.folders()[0][:1] == first and len(store.gifts.folders()[0]) <= 4
+    assert_same_rows(expected_current(raw), rows_of(store.current()))
+
+
 class Stopped(Exception):
     pass
 
