@@ -101,6 +101,16 @@ def test_small_batches_leave_large_folders_alone(spark, raw, scratch):
     assert_same_rows(expected_current(raw), rows_of(store.current()))
 
 
+def test_ingest_writes_a_file_for_each_day(spark, raw, scratch):
+    """A batch read by many tasks does not leave a file of each task in every day."""
+    landing, table = f"{scratch}/landing", f"{scratch}/raw"
+    raw.repartition(12).write.parquet(landing)
+    got = jobs.ingest_payload_files(spark, landing, table, f"{scratch}/checkpoint")
+    days = raw.select(*jobs.DELIVERY_PARTITIONS).distinct().count()
+    assert got.select(F.input_file_name()).distinct().count() <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(rows_of(raw), rows_of(got.select(*raw.columns)))
+
+
 class Stopped(Exception):
     pass
 
