@@ -111,6 +111,21 @@ def test_ingest_writes_a_file_for_each_day(spark, raw, scratch):
     assert_same_rows(rows_of(raw), rows_of(got.select(*raw.columns)))
 
 
+def test_arrivals_keep_state_on_disk(spark, raw, scratch):
+    """Counts equal a plain grouping, and the many gifts kept between batches are not held in memory."""
+    landing, name = f"{scratch}/landing", "spark.sql.streaming.stateStore.providerClass"
+    raw.repartition(2).write.parquet(landing)
+    before = spark.conf.get(name)
+    got = jobs.stream_payload_arrivals(spark, landing, f"{scratch}/out", f"{scratch}/checkpoint", files_per_batch=1)
+    hour = F.date_trunc("hour", jobs.parse_utc("utc_requested_at")).cast("timestamp_ntz")
+    plain = raw.groupBy(hour, "payload_type").agg(F.count(F.lit(1)), F.count_distinct("lineitems_lineitem_id"))
+    assert_same_rows(rows_of(plain), rows_of(got.drop("late_payloads")))
+    assert spark.conf.get(name) == before
+    for stream in ("counts", "gifts"):
+        settings = spark.read.text(f"{scratch}/checkpoint/{stream}/offsets").where(F.col("value").contains(name))
+        assert settings.count() == settings.where(F.col("value").contains("RocksDB")).count() > 0
+
+
 class Stopped(Exception):
     pass
 
