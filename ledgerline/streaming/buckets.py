stream_daily_by_category: changed months come from one narrow read

Symptom: stream_daily_by_category read and folded the whole stored gift state twice in every batch, only to learn which months to rewrite.
Evidence: over 609,398 payloads in 5 batches the query read 9,723,057 rows and shuffled 1584 MB; its plans had 95 exchanges and 63 sorts.
Fix: the months are those of every version of a batch's gifts, read from two columns without folding; a merge opens the full rows before and after it only when they are asked for.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2040 -> 1626 s, shuffle 11.87 -> 11.36 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 5.33 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 8472 -> 6499 s, shuffle 95.35 -> 62.59 GB, spill 0.00 -> 0.00 GB, read 52.27 -> 29.28 GB, longest task 94 -> 83 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1840 -> 1521 s, shuffle 10.76 -> 11.82 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 5.43 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -14,8 +14,9 @@ about doubles: many small batches cost little more than one large one.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.storage import new_version_path, publish_table, shared_dir
@@ -26,6 +27,43 @@ BUCKETS = 64
 KEPT_MERGES = 2
 
 
+@dataclass
+class Merge:
+    """A batch that was merged into ``table``; the folders of its keys are read only when one of its rows is asked for.
+
+    Folders that the merge replaced stay for ``KEPT_MERGES`` merges.
+    """
+
+    table: BucketedTable
+    batch: DataFrame
+    touched: list[int]
+    before: dict[int, list[str]]
+    after: dict[int, list[str]]
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        keys = self.batch.select(F.col(self.table.key).alias("_key"))
+        return rows.join(keys, F.col(self.table.key).eqNullSafe(F.col("_key")), "left_semi")
+
+    def old(self) -> DataFrame | None:
+        """The rows of the batch's keys as they were, None for a new table."""
+        return self._own(self.table.read(self.before, self.touched)) if self.before else None
+
+    def new(self) -> DataFrame:
+        """The rows of the batch's keys as they are now."""
+        return self._own(self.table.read(self.after, self.touched))
+
+    def versions(self, column: Column) -> DataFrame:
+        """``column`` of every row that the batch has and that the table had for its keys, replaced ones among them.
+
+        That is each value the keys had before or have now, from one read of two columns and without folding.
+        """
+        arrived = self.batch.select(column)
+        if not self.before:
+            return arrived
+        stored = self.table.read_unfolded(self.before, self.touched).select(self.table.key, column)
+        return arrived.unionByName(self._own(stored).drop(self.table.key))
+
+
 class BucketedTable:
     """Rows by ``key``, whose folders the catalog table ``name`` lists.
 
@@ -57,19 +95,22 @@ class BucketedTable:
         """The folders of every bucket that has rows, oldest first, and under -1 one without rows that shows the columns."""
         return {b: [r.path for r in rows] for b, rows in self._listed().items()}
 
-    def _read(self, folders: dict[int, list[str]], buckets: Iterable[int]) -> DataFrame:
+    def read_unfolded(self, folders: dict[int, list[str]], buckets: Iterable[int]) -> DataFrame:
+        """The rows of some buckets, for each key one from every folder that has it."""
+        return self.spark.read.parquet(*folders[-1], *[p for b in buckets for p in folders.get(b, [])])
+
+    def read(self, folders: dict[int, list[str]], buckets: Iterable[int]) -> DataFrame:
         """The rows of some buckets, one for each key."""
-        chosen = [folders[b] for b in buckets if b in folders]
-        rows = self.spark.read.parquet(*folders[-1], *[p for paths in chosen for p in paths])
-        return self.combine(rows, [self.key]) if any(len(paths) > 1 for paths in chosen) else rows
+        rows = self.read_unfolded(folders, buckets)
+        return self.combine(rows, [self.key]) if any(len(folders.get(b, [])) > 1 for b in buckets) else rows
 
     def rows(self) -> DataFrame:
         """All rows of the table."""
         folders = self.folders()
-        return self._read(folders, [b for b in folders if b >= 0])
+        return self.read(folders, [b for b in folders if b >= 0])
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-        """Fold ``batch`` into the table; return the rows of its keys as they were (None for a new table) and as they are now."""
+    def merge(self, batch: DataFrame) -> Merge:
+        """Fold ``batch`` into the table; the result tells what its keys had before and have now."""
         listed, path = self._listed(), new_version_path(self.root, self.name)
         before = {b: [r.path for r in rows] for b, rows in listed.items()}
         if listed:
@@ -97,14 +138,7 @@ class BucketedTable:
         lines = self.spark.createDataFrame([r for rows in listed.values() for r in rows], "bucket int, path string, buckets int, rows long, place int")
         publish_table(lines.coalesce(1), self.name, self.root)
         self._drop_replaced(replaced, written)
-
-        keys = batch.select(F.col(self.key).alias("_key")).distinct()
-        after = {b: [r.path for r in rows] for b, rows in listed.items()}
-        own = [
-            self._read(folders, sizes).join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi") if folders else None
-            for folders in (before, after)
-        ]
-        return own[0], own[1]
+        return Merge(self, batch, list(sizes), before, {b: [r.path for r in rows] for b, rows in listed.items()})
 
     def _drop_replaced(self, replaced: list[str], written: dict[int, str]) -> None:
         """Delete folders that this object wrote and replaced more than ``KEPT_MERGES`` merges ago; others stay."""

@@ -167,8 +167,7 @@ def stream_daily_by_category(
     The report is stored partitioned by Eastern month, so that a batch with
     refunds of many old gifts writes dozens of files and not one for each
     day.  Each micro-batch merges its payloads into the current-gift state,
-    then recomputes only the months its gifts were in before and after the
-    merge (a refund of a year-old gift rewrites that old month) and
+    then recomputes only the months that any version of its gifts is in (a refund of a year-old gift rewrites that old month) and
     overwrites those partitions; storefront orders are static and fill every
     month at start.
 
@@ -221,14 +220,12 @@ def stream_daily_by_category(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         whole = batch_id == 0 or begun_before(batch_id) or not store.exists()
-        old, new = store.merge_raw(batch)
+        merged = store.merge_raw(batch)
         if whole:
             write_months(report_for(store.current(), store_rows), reported_months().checkpoint())
             return
-        months = new.select(month_of(new).alias("et_month")).distinct()
-        if old is not None:
-            months = months.unionByName(old.select(month_of(old).alias("et_month")).distinct()).distinct()
-        months = months.checkpoint()
+        dates = merged.created_dates()
+        months = dates.select(month_of(dates).alias("et_month")).distinct().checkpoint()
         write_months(report_for(within(store.current(), months), within(store_rows, months)), months)
 
     writer = payload_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge).option(

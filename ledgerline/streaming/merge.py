@@ -20,7 +20,7 @@ only when that much has arrived again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +32,7 @@ from ledgerline.functions.codes import is_recurring
 from ledgerline.operators.versions import version_rank_fields
 from ledgerline.plans.gifts import CANCELLATIONS, CURRENT_CARRY, REFUNDS
 from ledgerline.plans.staging import stage_payloads
-from ledgerline.streaming.buckets import BUCKETS, BucketedTable
+from ledgerline.streaming.buckets import BUCKETS, BucketedTable, Merge
 
 
 def winner_struct() -> Column:
@@ -98,6 +98,23 @@ def state_to_current(state: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+@dataclass
+class MergedGifts:
+    """The line items of a merged batch; unpacks to their gifts as they were (None at first) and as they are now."""
+
+    store: GiftStore
+    merge: Merge
+
+    def __iter__(self) -> Iterator[DataFrame | None]:
+        old = self.merge.old()
+        yield None if old is None else self.store.flagged(old)
+        yield self.store.flagged(self.merge.new())
+
+    def created_dates(self) -> DataFrame:
+        """``et_created_date`` of these gifts in every version of them: the days they were on and those they may be on now."""
+        return self.merge.versions(eastern_date(F.col("_winner.utc_created_at")).alias("et_created_date"))
+
+
 @dataclass
 class GiftStore:
     """Stored current-gift state under catalog names with a common prefix."""
@@ -116,21 +133,20 @@ class GiftStore:
     def exists(self) -> bool:
         return self.gifts.exists()
 
-    def _flagged(self, state: DataFrame) -> DataFrame:
+    def flagged(self, state: DataFrame) -> DataFrame:
         """Gift state as current gifts, flagged if their order is cancelled."""
         flag = self.cancelled.rows().select(F.col("order_number").alias("_order"), F.lit(1).alias("is_recurring_cancelled"))
         return state_to_current(state.join(flag, F.col("_winner.order_number") == F.col("_order"), "left"))
 
     def current(self) -> DataFrame:
         """The stored current-gift table."""
-        return self._flagged(self.gifts.rows())
+        return self.flagged(self.gifts.rows())
 
-    def merge_staged(self, staged: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-        """Merge staged payloads; return the line items in the batch as they were before (None at first) and as they are now."""
+    def merge_staged(self, staged: DataFrame) -> MergedGifts:
+        """Merge staged payloads; the result tells how the line items in the batch were before and are now."""
         self.cancelled.merge(batch_cancellations(staged))
-        old, new = self.gifts.merge(batch_state(staged))
-        return None if old is None else self._flagged(old), self._flagged(new)
+        return MergedGifts(self, self.gifts.merge(batch_state(staged)))
 
-    def merge_raw(self, raw_batch: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    def merge_raw(self, raw_batch: DataFrame) -> MergedGifts:
         """Stage a batch of raw payload rows and merge it."""
         return self.merge_staged(stage_payloads(raw_batch))

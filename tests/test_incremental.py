@@ -101,6 +101,25 @@ def test_small_batches_leave_large_folders_alone(spark, raw, scratch):
     assert_same_rows(expected_current(raw), rows_of(store.current()))
 
 
+def test_changed_days_come_from_one_narrow_read(spark, scratch):
+    """The days that a batch's gifts leave or enter, line items without a number and repeats among them, are found without folding the stored gifts."""
+    from test_golden import raw_payloads
+
+    gifts = raw_payloads(spark).where("lineitems_lineitem_id in (1, 9)").dropDuplicates(["lineitems_lineitem_id"])
+    unnumbered = gifts.where("lineitems_lineitem_id = 9").withColumn("lineitems_lineitem_id", F.lit(None).cast("long"))
+
+    def paid(rows, time):
+        return rows.withColumns({"lineitems_paid_at": F.lit(time), "key": F.lit(time)})
+
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=4)
+    store.merge_raw(gifts.unionByName(paid(unnumbered, "2024-02-02T12:00:00Z")))
+    moved = paid(gifts.where("lineitems_lineitem_id = 9"), "2024-05-20T12:00:00Z")
+    dates = store.merge_raw(moved.unionByName(moved).unionByName(paid(unnumbered, "2024-06-06T12:00:00Z"))).created_dates()
+    assert {str(d) for (d,) in dates.collect()} == {"2024-03-11", "2024-05-20", "2024-02-02", "2024-06-06"}
+    plan = dates._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "_winner:struct<utc_created_at:timestamp_ntz>" in plan and "email" not in plan
+
+
 def test_ingest_writes_a_file_for_each_day(spark, raw, scratch):
     """A batch read by many tasks does not leave a file of each task in every day."""
     landing, table = f"{scratch}/landing", f"{scratch}/raw"
