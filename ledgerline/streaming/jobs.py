resume_payload_ingest: a batch is read once, not twice

Symptom: resume_payload_ingest read every batch of payload files a first time only to find where to cut it into stretches of delivery hours.
Evidence: over 60,180 payloads on the small input (no full run was made) the query read 421,260 rows and took 2622 CPU seconds a GB.
Fix: rows are dealt out by delivery day, which needs no look at the data; a large day is still shared out among several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1370 -> 1094 s, shuffle 7.22 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.35 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4595 -> 4341 s, shuffle 43.18 -> 43.46 GB, spill 0.00 -> 0.00 GB, read 27.72 -> 19.29 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1163 -> 1070 s, shuffle 7.21 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.34 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -128,12 +128,13 @@ def ingest_payload_files(spark: SparkSession, source: str, raw_table: str, check
     The file sink records each committed micro-batch in its own log, and the
     checkpoint records which files were read, so a restart after a stop at
     any point resumes without losing or doubling rows; readers of the table
-    only see committed files.  Each task writes one stretch of delivery hours,
-    so a batch makes about a file for each day, not one for each day and task.
+    only see committed files.  All rows of a delivery day go to one task, or to
+    several if the day is large, so a batch makes about a file for each day, not
+    one for each day and task.
     """
     writer = (
         payload_stream(spark, source, files_per_batch)
-        .repartitionByRange(*DELIVERY_PARTITIONS, "payload_hour", "key")
+        .hint("rebalance", *DELIVERY_PARTITIONS)
         .writeStream.format("parquet")
         .partitionBy(*DELIVERY_PARTITIONS)
         .option("checkpointLocation", checkpoint)

@@ -32,6 +32,16 @@ def expected_current(raw):
     return rows_of(current_gifts(stage_payloads(raw)).select(*S.CURRENT_GIFT_NAMES))
 
 
+def counted(rows, seen):
+    """``rows``, which add to the accumulator ``seen`` each time they are read."""
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def test_yearly_upserts_equal_rebuild(spark, raw, scratch):
     store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=4)
     got = jobs.upsert_hourly_batches(spark, raw, store, merge_per="year")
@@ -130,6 +140,33 @@ def test_ingest_writes_a_file_for_each_day(spark, raw, scratch):
     assert_same_rows(rows_of(raw), rows_of(got.select(*raw.columns)))
 
 
+def test_ingest_reads_payloads_once(spark, raw, scratch, monkeypatch):
+    """Dealing rows to delivery days takes no read of its own; repeated rows and rows without a day are kept."""
+    few = raw.limit(40)
+    rows = raw.unionByName(few).unionByName(few.withColumns({"payload_day": F.lit(None).cast("int"), "payload_type": F.lit(None).cast("string")}))
+    landing, seen, stream = f"{scratch}/landing", spark.sparkContext.accumulator(0), jobs.payload_stream
+    rows.repartition(3).write.parquet(landing)
+    landed = spark.read.parquet(landing)
+    monkeypatch.setattr(jobs, "payload_stream", lambda *args: counted(stream(*args), seen))
+    got = jobs.ingest_payload_files(spark, landing, f"{scratch}/raw", f"{scratch}/checkpoint")
+    assert seen.value == landed.count()
+    assert_same_rows(rows_of(landed), rows_of(got.select(*landed.columns)))
+
+
+def test_ingest_shares_out_a_large_day(spark, raw, scratch):
+    """A day with far more payloads than others is written by several tasks."""
+    landing, name = f"{scratch}/landing", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    day = {"payload_year": F.lit(2024), "payload_month": F.lit(1), "payload_day": F.lit(1)}
+    raw.withColumns(day).repartition(6).write.parquet(landing)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "32k")
+    try:
+        got = jobs.ingest_payload_files(spark, landing, f"{scratch}/raw", f"{scratch}/checkpoint")
+    finally:
+        spark.conf.set(name, before)
+    assert got.select(F.input_file_name()).distinct().count() > 1 and got.count() == raw.count()
+
+
 def test_arrivals_keep_state_on_disk(spark, raw, scratch):
     """Counts equal a plain grouping, and the many gifts kept between batches are not held in memory."""
     landing, name = f"{scratch}/landing", "spark.sql.streaming.stateStore.providerClass"
