@@ -109,14 +109,21 @@ class BucketedTable:
         folders = self.folders()
         return self.read(folders, [b for b in folders if b >= 0])
 
+    def stored(self, rows: DataFrame, *apart: str) -> DataFrame:
+        """``rows``, computed once: written to a fresh folder beside the table, in a part for each value of ``apart``, and read from there."""
+        path = f"{new_version_path(self.root, self.name)}/batch"
+        rows.write.partitionBy(*apart).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def merge(self, batch: DataFrame) -> Merge:
-        """Fold ``batch`` into the table; the result tells what its keys had before and have now."""
+        """Fold ``batch`` into the table; the result tells what its keys had before and have now.
+
+        The batch is read several times, so it should be ``stored``.
+        """
         listed, path = self._listed(), new_version_path(self.root, self.name)
         before = {b: [r.path for r in rows] for b, rows in listed.items()}
         if listed:
             self.buckets = listed[-1][0].buckets
-        batch.write.parquet(f"{path}/batch")
-        batch = self.spark.read.schema(batch.schema).parquet(f"{path}/batch")
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         sizes = {r.bucket: r["count"] for r in batch.groupBy(bucket.alias("bucket")).count().collect()}
         replaced = []

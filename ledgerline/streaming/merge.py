@@ -42,9 +42,13 @@ def winner_struct() -> Column:
 
 
 def batch_state(staged: DataFrame) -> DataFrame:
-    """Fold one batch of staged payloads to one state row per line item."""
+    """Fold one batch of staged payloads to one state row per line item, and one more for each order the item cancels.
+
+    ``_cancels`` leads the keys, so that rows come sorted by it and can be stored apart without another sort.
+    """
     is_refund = F.col("payload_type") == REFUNDS
-    return staged.groupBy("lineitem_id").agg(
+    cancelled = F.when(F.col("payload_type") == CANCELLATIONS, F.col("order_number"))
+    return staged.groupBy(cancelled.isNotNull().alias("_cancels"), "lineitem_id", cancelled.alias("_cancelled_order")).agg(
         F.max(winner_struct()).alias("_winner"),
         F.max(F.when(is_refund & F.col("lineitem_id").isNotNull(), 1).otherwise(0)).alias("_any_refund"),
         F.max(F.when(is_refund & F.col("lineitem_id").isNotNull(), F.col("utc_refunded_at"))).alias(
@@ -53,12 +57,9 @@ def batch_state(staged: DataFrame) -> DataFrame:
     )
 
 
-def batch_cancellations(staged: DataFrame) -> DataFrame:
-    return (
-        staged.where((F.col("payload_type") == CANCELLATIONS) & F.col("order_number").isNotNull())
-        .select("order_number")
-        .distinct()
-    )
+def batch_cancellations(state: DataFrame) -> DataFrame:
+    """The orders that a batch cancels, from its folded state."""
+    return state.where("_cancels").select(F.col("_cancelled_order").alias("order_number")).distinct()
 
 
 def combine_states(rows: DataFrame, by: Sequence[str] = ("lineitem_id",)) -> DataFrame:
@@ -144,8 +145,9 @@ class GiftStore:
 
     def merge_staged(self, staged: DataFrame) -> MergedGifts:
         """Merge staged payloads; the result tells how the line items in the batch were before and are now."""
-        self.cancelled.merge(batch_cancellations(staged))
-        return MergedGifts(self, self.gifts.merge(batch_state(staged)))
+        state = self.gifts.stored(batch_state(staged), "_cancels")
+        self.cancelled.merge(self.cancelled.stored(batch_cancellations(state)))
+        return MergedGifts(self, self.gifts.merge(state.drop("_cancels", "_cancelled_order")))
 
     def merge_raw(self, raw_batch: DataFrame) -> MergedGifts:
         """Stage a batch of raw payload rows and merge it."""

@@ -130,6 +130,22 @@ def test_changed_days_come_from_one_narrow_read(spark, scratch):
     assert "Aggregate" not in plan and "_winner:struct<utc_created_at:timestamp_ntz>" in plan and "email" not in plan
 
 
+def test_merge_reads_payloads_once(spark, raw, scratch):
+    """Gifts and cancelled orders come from one read of a batch, also where an item cancels two orders or has no number."""
+    cancels = raw.where("payload_type = 'cancellations'").limit(20)
+    other = cancels.withColumns({"contribution_order_number": F.concat(F.lit("other-"), "contribution_order_number"), "key": F.lit("")})
+    unnumbered = cancels.withColumn("lineitems_lineitem_id", F.lit(None).cast("long"))
+    folder, seen = f"{scratch}/batch", spark.sparkContext.accumulator(0)
+    raw.unionByName(cancels).unionByName(other).unionByName(unnumbered).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    store = GiftStore(spark, prefix=f"t_{uuid.uuid4().hex[:8]}", root=scratch, buckets=4)
+    store.merge_raw(counted(rows, seen))
+    assert seen.value == rows.count()
+    assert_same_rows(expected_current(rows), rows_of(store.current()))
+    orders = rows.where("payload_type = 'cancellations'").select("contribution_order_number").distinct()
+    assert store.cancelled.rows().count() == orders.count()
+
+
 def test_ingest_writes_a_file_for_each_day(spark, raw, scratch):
     """A batch read by many tasks does not leave a file of each task in every day."""
     landing, table = f"{scratch}/landing", f"{scratch}/raw"
